@@ -121,3 +121,47 @@ def replay_range(log: DataFrame, ranges: dict[tuple[str, int], tuple[int | None,
         keep = keep | cond
     selected = log.filter(keep | ~named)
     return distinct_log(selected.select("key", "value", *POSITION, "timestamp", "timestampType"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# states what the audits above return; the tests compare the two.
+
+OFFSET_RANGES_SQL = """
+WITH per_offset AS (
+  SELECT topic, "partition", "offset", count(*) AS copies FROM event_log GROUP BY ALL)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS records, max("offset") - min("offset") + 1 - count(*) AS missing,
+       CAST(sum(copies - 1) AS BIGINT) AS repeated
+FROM per_offset GROUP BY topic, "partition"
+"""
+
+DUPLICATE_RECORDS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM event_log GROUP BY ALL HAVING count(*) > 1
+"""
+
+RETRY_DUPLICATES_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM event_log),
+p AS (
+  SELECT *, lag("offset") OVER w AS prior_offset, lag(value) OVER w AS prior_value,
+         lag(key) OVER w AS prior_key
+  FROM r WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+SELECT topic, "partition", "offset", prior_offset FROM p
+WHERE prior_offset IS NOT NULL AND value IS NOT NULL AND value = prior_value
+  AND key IS NOT DISTINCT FROM prior_key
+"""
+
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM event_log),
+m AS (
+  SELECT *, max(epoch_us("timestamp")) OVER (
+           PARTITION BY topic, "partition" ORDER BY "offset"
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us
+  FROM r)
+SELECT topic, "partition", "offset", "timestamp", prior_us - epoch_us("timestamp") AS behind_us
+FROM m WHERE prior_us - epoch_us("timestamp") > 600000000
+"""
+
+REPLAY_ALL_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM event_log
+"""

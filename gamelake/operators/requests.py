@@ -180,3 +180,30 @@ def duplicate_requests(requests: DataFrame) -> DataFrame:
     """(seq, copies) for every seq delivered more than once."""
     return (requests.groupBy("seq").agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
+
+
+# Reference SQL (DuckDB dialect) for the body-free request jobs; the tests
+# compare the jobs with it.
+
+DUPLICATE_REQUESTS_SQL = """
+SELECT seq, count(*) AS copies FROM requests GROUP BY seq HAVING count(*) > 1
+"""
+
+CLASSIFY_REQUESTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT seq, method, path,
+         method = 'GET' AND starts_with(path, '/user/') AND length(path) > 6
+           AND strpos(substr(path, 7), '/') = 0 AS is_status
+  FROM requests)
+SELECT seq,
+       CASE WHEN is_status THEN 'view_status'
+            WHEN method = 'GET' AND path = '/' THEN 'default'
+            WHEN method = 'POST' AND path = '/sword' THEN 'purchase_sword'
+            WHEN method = 'POST' AND path = '/money' THEN 'earn_money'
+            WHEN method = 'DELETE' AND path = '/money' THEN 'spend_money'
+            WHEN method = 'PUT' AND path = '/guild' THEN 'join_guild'
+            WHEN method = 'DELETE' AND path = '/guild' THEN 'leave_guild'
+            ELSE 'unknown' END AS action,
+       CASE WHEN is_status THEN substr(path, 7) END AS path_user
+FROM r
+"""

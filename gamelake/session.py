@@ -8,6 +8,10 @@ server's JSON decoder does), which Spark only does with
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -53,3 +57,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if found:
         return found
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's intermediate tables and stream checkpoints.
+
+    It lives under the shared checkpoint folder the cluster names
+    (``spark.checkpoint.dir`` or the context's checkpoint directory).  Only
+    when none is set, as in local tests, is a private folder created and
+    registered as the checkpoint directory.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        base = tempfile.mkdtemp(prefix="gamelake-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
