@@ -10,10 +10,11 @@ two-element array whose second element is a sentinel string: the parse is
 kept only if the sentinel comes back as element 1 and nothing follows it.
 
 Parsing is the costly step, so the parsed document is computed in its own
-projection and guarded by an always-true random test.  That makes the
-projection non-deterministic, which stops Catalyst from copying the parse into
-filters pushed below it or into merged projections: every text is parsed
-exactly once however many fields and checks read the document.
+projection behind an always-true test on the (non-deterministic) partition
+id.  That stops Catalyst from copying the parse into filters pushed below it
+or into merged projections: every text is parsed exactly once however many
+fields and checks read the document.  (A test on ``rand()`` would not do:
+the optimizer knows its range and folds the test away.)
 """
 
 from __future__ import annotations
@@ -32,14 +33,24 @@ _WRAP_SUFFIX = ',"\\u0000end-of-document"]'
 _INT_TEXT = r"^[\p{IsWhite_Space}\x{1c}-\x{1f}]*([+-]?[0-9]+)[\p{IsWhite_Space}\x{1c}-\x{1f}]*$"
 
 
+def staged(value: Column) -> Column:
+    """``value`` behind an always-true test on the partition id.
+
+    A projection holding such a column is non-deterministic, so Catalyst
+    neither copies its expressions into filters pushed below it nor merges
+    it into the projection above: whatever reads the column reads a computed
+    value instead of re-evaluating the expression.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
+
+
 def parse_document(text: Column) -> Column:
     """VARIANT array ``[value, sentinel]``; NULL unless ``text`` is one JSON value.
 
     Paths into the value start with ``$[0]``.  Use :func:`is_document` to test
     that the parse covered the whole text.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(_WRAP_SUFFIX)))
-    return F.when(F.rand(0) >= 0, parsed)
+    return staged(F.try_parse_json(F.concat(F.lit("["), text, F.lit(_WRAP_SUFFIX))))
 
 
 def is_document(wrapped: Column) -> Column:

@@ -101,22 +101,28 @@ def assess_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     ).withColumn("_doc", jv.parse_document(F.col("_body")))
 
     doc = F.col("_doc")
-    act = F.col("action")
-    is_object = jv.is_document(doc) & jv.starts_object(F.col("_body"))
-    user = jv.string_value(jv.field(doc, "user_name"))
-    sword = jv.string_value(jv.field(doc, "sword_name"))
-    guild = jv.string_value(jv.field(doc, "guild_name"))
     raw_amount = jv.field(doc, "amount")
-    amount = jv.coerce_amount(raw_amount)
+    fields = routed.select(
+        "seq", "ts", "method", "path", *keep, "action", "_path_user",
+        jv.staged(jv.is_document(doc) & jv.starts_object(F.col("_body"))).alias("_is_object"),
+        jv.staged(jv.string_value(jv.field(doc, "user_name"))).alias("_user"),
+        jv.staged(jv.string_value(jv.field(doc, "sword_name"))).alias("_sword"),
+        jv.staged(jv.string_value(jv.field(doc, "guild_name"))).alias("_guild"),
+        jv.staged(raw_amount.isNotNull()).alias("_has_amount"),
+        jv.staged(jv.coerce_amount(raw_amount)).alias("_amount"),
+    )
+
+    act = F.col("action")
+    user, sword, guild, amount = F.col("_user"), F.col("_sword"), F.col("_guild"), F.col("_amount")
     field_missing = (user.isNull()
                      | ((act == "purchase_sword") & sword.isNull())
                      | (act.isin(*GUILD_ACTIONS) & guild.isNull())
-                     | (act.isin(*MONEY_ACTIONS) & raw_amount.isNull()))
+                     | (act.isin(*MONEY_ACTIONS) & ~F.col("_has_amount")))
     reason = (F.when(act == "unknown", F.lit("unknown_route"))
-              .when(act.isin(*STATE_ACTIONS) & ~is_object, F.lit("malformed_body"))
+              .when(act.isin(*STATE_ACTIONS) & ~F.col("_is_object"), F.lit("malformed_body"))
               .when(act.isin(*STATE_ACTIONS) & field_missing, F.lit("missing_field"))
               .when(act.isin(*MONEY_ACTIONS) & amount.isNull(), F.lit("invalid_amount")))
-    return routed.select(
+    return fields.select(
         "seq", "ts", "method", "path", *keep, "action",
         F.when(act == "view_status", F.col("_path_user"))
          .when(act.isin(*STATE_ACTIONS), user).alias("user_name"),
@@ -165,9 +171,8 @@ def amount_coercions(requests: DataFrame) -> DataFrame:
               .withColumn("_doc", jv.parse_document(F.col("_body"))))
     raw = jv.field(F.col("_doc"), "amount")
     ok = jv.is_document(F.col("_doc")) & jv.starts_object(F.col("_body")) & raw.isNotNull()
-    return (parsed.filter(ok)
-            .select("seq", jv.coerce_amount(raw).alias("amount"))
-            .distinct())
+    staged = parsed.select("seq", jv.staged(ok).alias("_ok"), jv.staged(jv.coerce_amount(raw)).alias("amount"))
+    return staged.filter(F.col("_ok")).select("seq", "amount").distinct()
 
 
 def reject_counts(rejects: DataFrame) -> DataFrame:

@@ -124,8 +124,8 @@ def parse_records(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                     F.lit("no_event_type")))
     return staged.select(
         *POSITION, "timestamp", *keep, "json_text", "json_doc",
-        reason.alias("reason"),
-        jv.string_value(event_type).alias("event_type"),
+        jv.staged(reason).alias("reason"),
+        jv.staged(jv.string_value(event_type)).alias("event_type"),
     )
 
 
@@ -145,13 +145,14 @@ def route_records(log: DataFrame, families: tuple[EventFamily, ...] = BUILTIN_FA
     doc = F.col("json_doc")
     typed: dict[str, Column] = {}
     for key, name in COMMON_FIELDS:
-        typed[name] = F.col("event_type") if key == "event_type" else typed_value(doc, key, T.StringType())
+        typed[name] = (F.col("event_type") if key == "event_type"
+                       else jv.staged(typed_value(doc, key, T.StringType())))
     for family in families:
         for f in family.fields:
             if f.name not in typed:
-                typed[f.name] = F.when(F.col("outcome") == family.name,
-                                       typed_value(doc, f.name, f.dataType)).cast(f.dataType)
-    return (parsed.withColumn("outcome", outcome)
+                typed[f.name] = jv.staged(F.when(F.col("outcome") == family.name,
+                                                 typed_value(doc, f.name, f.dataType)).cast(f.dataType))
+    return (parsed.withColumn("outcome", jv.staged(outcome))
             .select(*POSITION, "timestamp", *keep, "outcome", "reason",
                     *[col.alias(name) for name, col in typed.items()]))
 
