@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from gamelake.operators import sequence
+
 POSITION = ["topic", "partition", "offset"]
 PART = ["topic", "partition"]
 DEFAULT_BUCKET = 1 << 20
@@ -52,21 +54,8 @@ def with_previous(records: DataFrame, columns: list[str], bucket_size: int = DEF
     """Distinct records with ``prior_offset`` and ``prior_<c>`` for each of
     ``columns``: the values of the record at the next lower offset present
     in the same (topic, partition)."""
-    rows = records.select(*POSITION, *columns).withColumn("_bucket", _bucket(bucket_size))
-    in_bucket = Window.partitionBy(*PART, "_bucket").orderBy("offset")
-    local = rows.select("*", F.lag("offset").over(in_bucket).alias("prior_offset"),
-                        *[F.lag(c).over(in_bucket).alias(f"prior_{c}") for c in columns])
-    # Last record of each bucket, then of the nearest earlier non-empty bucket.
-    last = (rows.groupBy(*PART, "_bucket")
-            .agg(F.max_by(F.struct("offset", *columns), F.col("offset")).alias("_last")))
-    across = Window.partitionBy(*PART).orderBy("_bucket")
-    carried = last.select(*PART, "_bucket", F.lag("_last").over(across).alias("_carry"))
-    first = local.filter(F.col("prior_offset").isNull()).drop("prior_offset", *[f"prior_{c}" for c in columns])
-    first = first.join(carried, [*PART, "_bucket"], "left").select(
-        *first.columns, F.col("_carry.offset").alias("prior_offset"),
-        *[F.col(f"_carry.{c}").alias(f"prior_{c}") for c in columns])
-    rest = local.filter(F.col("prior_offset").isNotNull())
-    return rest.unionByName(first).drop("_bucket")
+    rows = records.select(*POSITION, *columns)
+    return sequence.neighbour(rows, PART, "offset", columns, "prior_", "previous", bucket_size)
 
 
 def retry_duplicates(log: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:

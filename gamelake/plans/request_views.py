@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.functions import messages
-from gamelake.operators import approx, reports, requests as rq, state, wallet
+from gamelake.operators import approx, reports, requests as rq, sequence, state, wallet
 from gamelake.session import apply_json_settings
 from gamelake.sources.tables import read_requests
 
@@ -175,9 +175,15 @@ def guild_join_leave_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.guild_join_leave_counts(actions(spark, data_dir))
 
 
+def _seq_width(spark: SparkSession, data_dir: str) -> int:
+    """Bucket width for per-player sequence lookups, from one cheap pass
+    over the raw seq column."""
+    return sequence.bucket_width(read_requests(spark, data_dir).select("seq"), "seq")
+
+
 def guild_membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Membership periods per player and guild."""
-    return state.guild_membership_spells(actions(spark, data_dir))
+    return state.guild_membership_spells(actions(spark, data_dir), _seq_width(spark, data_dir))
 
 
 def sword_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +193,8 @@ def sword_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sword_popularity_by_guild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per sword by the buyer's guild at the time."""
-    return reports.sword_popularity_by_guild(state.guild_at_purchase(actions(spark, data_dir)))
+    purchases = state.guild_at_purchase(actions(spark, data_dir), _seq_width(spark, data_dir))
+    return reports.sword_popularity_by_guild(purchases)
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

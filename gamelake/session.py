@@ -3,7 +3,9 @@
 JSON bodies and event values are parsed into Spark VARIANT values.  A JSON
 object that repeats a key must keep the key's last value (what the game
 server's JSON decoder does), which Spark only does with
-``spark.sql.variant.allowDuplicateKeys`` switched on.
+``spark.sql.variant.allowDuplicateKeys`` switched on.  Header maps are
+rebuilt with canonical names, where two names may coincide; the later one is
+kept (``spark.sql.mapKeyDedupPolicy=LAST_WIN``).
 """
 
 from __future__ import annotations
@@ -14,7 +16,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Last-key-wins for JSON objects, and for maps built with repeated keys (two
+# request headers whose names differ only in case).
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true",
+                 "spark.sql.mapKeyDedupPolicy": "LAST_WIN"}
 
 
 def apply_json_settings(spark: SparkSession) -> None:
