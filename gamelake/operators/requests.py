@@ -133,16 +133,24 @@ def assess_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def validated_actions(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def validated_actions(requests: DataFrame, keep: tuple[str, ...] = (), shared: bool = False) -> DataFrame:
     """Accepted requests as actions, one row per ``seq``.
 
     Columns: seq, ts, action, user_name, sword_name, guild_name, amount (and
     ``keep``).  Copies are dropped after the projection, so the shuffle moves
     only the narrow action rows.
+
+    With ``shared`` the result sits behind a staging projection, so filters
+    of later branches stay above it: every branch of a job then has the same
+    scan, parse and de-duplication below, which Spark runs once and reuses
+    (one exchange, read by all branches) instead of once per branch.
     """
-    return _distinct_by_seq(assess_requests(requests, keep)
-                            .filter(F.col("reason").isNull())
-                            .select(*ACTION_COLUMNS, *keep))
+    actions = _distinct_by_seq(assess_requests(requests, keep)
+                               .filter(F.col("reason").isNull())
+                               .select(*ACTION_COLUMNS, *keep))
+    if shared:
+        actions = actions.select(*[jv.staged(F.col(c)).alias(c) for c in actions.columns])
+    return actions
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:

@@ -21,9 +21,11 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_dir)
 
 
-def actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated player actions, one row per accepted request."""
-    return rq.validated_actions(_requests(spark, data_dir))
+def actions(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
+    """Validated player actions, one row per accepted request.  Jobs that
+    read the actions in several branches ask for the ``shared`` form, so
+    the requests are scanned, parsed and de-duplicated once."""
+    return rq.validated_actions(_requests(spark, data_dir), shared=shared)
 
 
 def request_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,17 +144,17 @@ def user_current_guild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory, current guild and money of every player."""
-    return state.user_status(actions(spark, data_dir))
+    return state.user_status(actions(spark, data_dir, shared=True))
 
 
 def user_status_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player status with the original server's wallet rules."""
-    return state.user_status(actions(spark, data_dir), "literal")
+    return state.user_status(actions(spark, data_dir, shared=True), "literal")
 
 
 def user_status_lookup(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
     """Status of the listed players; by default every player who read their status."""
-    acts = actions(spark, data_dir)
+    acts = actions(spark, data_dir, shared=True)
     if names is None:
         wanted = acts.filter(F.col("action") == "view_status").select("user_name")
     else:
@@ -209,7 +211,7 @@ def action_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     spend was accepted and the balance it met); the rest from the actions.
     The two halves are unioned, so no join on seq is needed.
     """
-    acts = actions(spark, data_dir)
+    acts = actions(spark, data_dir, shared=True)
     ledger = wallet.ledger_rows(wallet.wallet_ledger(acts))
     other = acts.filter(F.col("action").isin("default", "purchase_sword", "join_guild", "leave_guild"))
     return other.select("seq", messages.plain_message().alias("message")).unionByName(
