@@ -140,3 +140,57 @@ def rebuild_player_state(spark: SparkSession, requests: DataFrame, out_dir: str,
 def player_state_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all player state from the request history and publish it."""
     return rebuild_player_state(spark, read_requests(spark, data_dir), work_dir(spark, "player-state"))
+
+
+def publish_request_events(spark: SparkSession, requests: DataFrame, out_dir: str, *,
+                           kafka_servers: str | None = None, topic: str = "events",
+                           semantics: str = "intended", partitions: int = 1) -> DataFrame:
+    """Append accepted requests to the event topic and quarantine refused
+    ones, from a single parse: the assessed requests (event JSON already
+    built for accepted ones) are staged once, then both outputs are written
+    from the staged table.  Returns the published events."""
+    from gamelake.operators import publish
+    from gamelake.sources import event_topic
+
+    apply_json_settings(spark)
+    staging = os.path.join(out_dir, "_assessed")
+    assessed = rq.assess_requests(requests, keep=("headers",))
+    etype = publish.published_event_type(F.col("action"), semantics)
+    value = publish.event_value(etype, F.col("user_name"), F.col("sword_name"), F.col("guild_name"),
+                                F.col("amount"), F.col("headers"))
+    accepted = F.col("reason").isNull() & (F.col("action") != "view_status")
+    (assessed.select("seq", "method", "path", "reason",
+                     F.when(accepted, etype).alias("event_type"), "user_name", "sword_name", "guild_name",
+                     "amount", F.when(accepted, value).alias("value"),
+                     F.when(accepted, "event").when(F.col("reason").isNotNull(), "reject")
+                     .otherwise("none").alias("kind"))
+     .distinct()
+     .write.mode("overwrite").partitionBy("kind").parquet(staging))
+    staged = spark.read.parquet(staging)
+    events = staged.filter(F.col("kind") == "event").select(*publish.PUBLISHED_COLUMNS)
+    records = publish.as_log_records(events, topic, partitions)
+    event_topic.write_topic(records, kafka_servers=kafka_servers, topic=topic,
+                            path=os.path.join(out_dir, "topic"))
+    (staged.filter(F.col("kind") == "reject").select(*rq.REJECT_COLUMNS)
+     .write.mode("overwrite").parquet(os.path.join(out_dir, "rejects")))
+    return events
+
+
+def write_merged_store(spark: SparkSession, kv: DataFrame, requests: DataFrame, out_dir: str) -> dict[str, str]:
+    """Apply accepted requests to the store export and write, in the store's
+    key layout, ``upserts`` (every key of each changed player, replacing the
+    player's old keys and roster memberships) and ``store`` (the whole new
+    store, other services' keys unchanged)."""
+    from gamelake.operators import kv_store
+
+    apply_json_settings(spark)
+    actions_path = os.path.join(out_dir, "_actions")
+    rq.validated_actions(requests).write.mode("overwrite").parquet(actions_path)
+    actions = spark.read.parquet(actions_path)
+    merged = kv_store.merge_state(kv, actions)
+    changed = kv_store.changed_users(actions)
+    upserts = os.path.join(out_dir, "upserts")
+    kv_store.state_as_keys(merged.join(changed, "user_name", "left_semi")).write.mode("overwrite").parquet(upserts)
+    store = os.path.join(out_dir, "store")
+    kv_store.upsert_store(kv, actions).write.mode("overwrite").parquet(store)
+    return {"upserts": upserts, "store": store}

@@ -102,3 +102,16 @@ def test_daily_flow_and_refusals(spark):
     assert rates == {"ann": (2, 0), "bob": (1, 1), "cy": (2, 1)}
     assert [(r.user_name, r.spent) for r in reports.top_spenders(wallet.spend_outcomes(ledger)).collect()] == [
         ("cy", 20), ("ann", 9)]
+
+
+def test_sql_reports_over_published_tables(spark, scenario_log, tmp_path):
+    from gamelake.plans import sql_reports, write_jobs
+    write_jobs.publish_typed_tables(spark, scenario_log, str(tmp_path / "tables"), show=False)
+    got = {r.sword_name: r.purchases for r in sql_reports.run_report(spark, "sword_popularity").collect()}
+    assert got == {"bigsword1": 1, "smallsword1": 2}
+    assert [tuple(r) for r in sql_reports.run_report(spark, "most_popular_sword").collect()] == [("smallsword1", 2)]
+    spend = {r.user_name: r.amount for r in sql_reports.run_report(spark, "avg_spend_per_user").collect()}
+    assert spend == {"ann": 4.5, "bob": 7.0, "cy": 10.5}
+    users = {r.guild_name: r.users for r in sql_reports.run_report(spark, "guild_distinct_users").collect()}
+    assert users == {"guild1": 2, "guild2": 2, "guild3": 1}
+    assert "User-Agent" in spark.table("sword_events").columns
