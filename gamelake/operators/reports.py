@@ -136,3 +136,34 @@ def money_totals(money: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(spend, F.col("amount"))), F.lit(0)).cast("bigint").alias("spent"),
                  F.count(F.when(earn, 1)).alias("earn_events"),
                  F.count(F.when(spend, 1)).alias("spend_events")))
+
+
+def money_reconciliation(actions: DataFrame, money_events: DataFrame) -> DataFrame:
+    """Per user: accepted earns and spend attempts from the request log next
+    to the earn and spend events found in the topic, and whether they agree.
+
+    A mismatch points at events lost or duplicated between the API and the
+    topic, or at amounts the 32-bit typed table cannot hold.  Both sides are
+    aggregated per user before a single full outer join on user_name.
+    """
+    earn = F.col("action") == "earn_money"
+    spend = F.col("action") == "spend_money"
+    requested = (actions.filter(earn | spend).groupBy("user_name")
+                 .agg(F.count(F.when(earn, 1)).alias("earns"),
+                      F.coalesce(F.try_sum(F.when(earn, F.col("amount"))), F.lit(0)).cast("bigint").alias("earned"),
+                      F.count(F.when(spend, 1)).alias("spends"),
+                      F.coalesce(F.try_sum(F.when(spend, F.col("amount"))), F.lit(0)).cast("bigint")
+                      .alias("spend_attempted")))
+    logged = (money_totals(money_events)
+              .select("user_name", F.col("earn_events").alias("logged_earns"),
+                      F.col("earned").alias("logged_earned"), F.col("spend_events").alias("logged_spends"),
+                      F.col("spent").alias("logged_spent")))
+    joined = requested.join(logged, "user_name", "full")
+    zero = F.lit(0).cast("bigint")
+    cols = {c: F.coalesce(F.col(c), zero).alias(c) for c in
+            ("earns", "logged_earns", "earned", "logged_earned", "spends", "logged_spends",
+             "spend_attempted", "logged_spent")}
+    out = joined.select("user_name", *cols.values())
+    agree = ((F.col("earns") == F.col("logged_earns")) & (F.col("earned") == F.col("logged_earned"))
+             & (F.col("spends") == F.col("logged_spends")) & (F.col("spend_attempted") == F.col("logged_spent")))
+    return out.withColumn("matches", agree)

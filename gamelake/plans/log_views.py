@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamelake.operators import approx, log_audit, reports, routing
+from gamelake.plans.request_views import actions
 from gamelake.session import apply_json_settings
 from gamelake.sources.tables import read_event_log
 
@@ -87,9 +88,9 @@ def log_replay_range(spark: SparkSession, data_dir: str,
 def custom_event_family(spark: SparkSession, data_dir: str,
                         family: routing.EventFamily | None = None) -> DataFrame:
     """A caller-defined family routed into its own typed table.  The default
-    family gathers misspelt or re-cased purchase and guild events (any
+    family gathers misspelt or re-cased purchase, guild and money events (any
     event_type that equals a routed type once trimmed and lower-cased but is
-    not written exactly), with their sword and guild fields."""
+    not written exactly), with their sword, guild and amount fields."""
     if family is None:
         family = misspelt_family()
     return routing.extract_custom_family(_log(spark, data_dir), family)
@@ -149,3 +150,8 @@ def approx_top_swords(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All routed records of the three families, tagged by family."""
     return routing.routed_families(_log(spark, data_dir))
+
+
+def money_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request-side money actions against the money events in the topic."""
+    return reports.money_reconciliation(actions(spark, data_dir), extract_money(spark, data_dir))

@@ -115,3 +115,11 @@ def test_sql_reports_over_published_tables(spark, scenario_log, tmp_path):
     users = {r.guild_name: r.users for r in sql_reports.run_report(spark, "guild_distinct_users").collect()}
     assert users == {"guild1": 2, "guild2": 2, "guild3": 1}
     assert "User-Agent" in spark.table("sword_events").columns
+
+
+def test_money_reconciliation_flags_oversized_amounts(spark, scenario_log):
+    actions = rq.validated_actions(scenario.requests_df(spark))
+    rows = {r.user_name: r for r in reports.money_reconciliation(actions, routing.extract_money(scenario_log)).collect()}
+    assert {u for u, r in rows.items() if not r.matches} == {"dee"}
+    assert rows["dee"].earned == 3000000000 and rows["dee"].logged_earned == 0 and rows["dee"].logged_earns == 1
+    assert rows["ann"].spends == rows["ann"].logged_spends == 2
