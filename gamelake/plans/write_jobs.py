@@ -1,5 +1,9 @@
 """Batch jobs that write and publish tables.
 
+Every write uses an explicit ``errorifexists`` save mode into folders of the
+run's own output directory, so a job never replaces or deletes files it did
+not create; a rerun writes a fresh directory and re-points the catalog.
+
 ``publish_typed_tables`` replays the topic once: the value of every record is
 parsed a single time into a staging table (partitioned by outcome), which
 cuts the lineage, and the three family tables and the corrupt-record
@@ -59,22 +63,22 @@ def publish_typed_tables(spark: SparkSession, log: DataFrame, out_dir: str,
                          families: tuple[routing.EventFamily, ...] = routing.BUILTIN_FAMILIES,
                          show: bool = True) -> dict[str, str]:
     """Write and register one table per family plus ``corrupt_records``.
-    Returns table name -> location.  Rerunning over the same input gives the
-    same tables (explicit overwrite of this run's folders)."""
+    Returns table name -> location.  Rerunning over the same input (into a
+    new ``out_dir``) gives the same tables."""
     apply_json_settings(spark)
     staging = os.path.join(out_dir, "_staging")
     routed = routing.route_records(log, families, keep=("value",))
     keep_value = F.when(F.col("outcome") == "corrupt", F.col("value"))
     (routing.distinct_records(routed.select(*routing.ROUTED_COLUMNS, "timestamp", "reason",
                                             keep_value.alias("value"), "outcome"))
-     .write.mode("overwrite").partitionBy("outcome").parquet(staging))
+     .write.mode("errorifexists").partitionBy("outcome").parquet(staging))
     staged = spark.read.parquet(staging)
     locations = {}
     for family in families:
         path = os.path.join(out_dir, family.name)
         _check_not_stream_sink(spark, path)
         table = staged.filter(F.col("outcome") == family.name).select(*_family_table(family))
-        table.write.mode("overwrite").parquet(path)
+        table.write.mode("errorifexists").parquet(path)
         register_table(spark, family.name, path)
         locations[family.name] = path
         if show:
@@ -85,7 +89,7 @@ def publish_typed_tables(spark: SparkSession, log: DataFrame, out_dir: str,
     _check_not_stream_sink(spark, corrupt_path)
     (staged.filter(F.col("outcome") == "corrupt")
      .select(*routing.POSITION, "timestamp", "reason", "value")
-     .write.mode("overwrite").parquet(corrupt_path))
+     .write.mode("errorifexists").parquet(corrupt_path))
     register_table(spark, "corrupt_records", corrupt_path)
     locations["corrupt_records"] = corrupt_path
     return locations
@@ -122,17 +126,17 @@ def rebuild_player_state(spark: SparkSession, requests: DataFrame, out_dir: str,
     staging = os.path.join(out_dir, "_assessed")
     (rq.split_requests(requests)
      .withColumn("verdict", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
-     .write.mode("overwrite").partitionBy("verdict").parquet(staging))
+     .write.mode("errorifexists").partitionBy("verdict").parquet(staging))
     assessed = spark.read.parquet(staging)
     actions_path = os.path.join(out_dir, "actions")
     (assessed.filter(F.col("verdict") == "accepted").select(*rq.ACTION_COLUMNS)
-     .write.mode("overwrite").parquet(actions_path))
+     .write.mode("errorifexists").parquet(actions_path))
     (assessed.filter(F.col("verdict") == "rejected").select(*rq.REJECT_COLUMNS)
-     .write.mode("overwrite").parquet(os.path.join(out_dir, "rejects")))
+     .write.mode("errorifexists").parquet(os.path.join(out_dir, "rejects")))
     actions = spark.read.parquet(actions_path)
-    state.guild_roster(actions).write.mode("overwrite").parquet(os.path.join(out_dir, "guild_roster"))
+    state.guild_roster(actions).write.mode("errorifexists").parquet(os.path.join(out_dir, "guild_roster"))
     status_path = os.path.join(out_dir, "status")
-    state.user_status(actions).write.mode("overwrite").parquet(status_path)
+    state.user_status(actions).write.mode("errorifexists").parquet(status_path)
     register_table(spark, status_table, status_path)
     return spark.read.parquet(status_path)
 
@@ -165,14 +169,14 @@ def publish_request_events(spark: SparkSession, requests: DataFrame, out_dir: st
                      F.when(accepted, "event").when(F.col("reason").isNotNull(), "reject")
                      .otherwise("none").alias("kind"))
      .distinct()
-     .write.mode("overwrite").partitionBy("kind").parquet(staging))
+     .write.mode("errorifexists").partitionBy("kind").parquet(staging))
     staged = spark.read.parquet(staging)
     events = staged.filter(F.col("kind") == "event").select(*publish.PUBLISHED_COLUMNS)
     records = publish.as_log_records(events, topic, partitions)
     event_topic.write_topic(records, kafka_servers=kafka_servers, topic=topic,
                             path=os.path.join(out_dir, "topic"))
     (staged.filter(F.col("kind") == "reject").select(*rq.REJECT_COLUMNS)
-     .write.mode("overwrite").parquet(os.path.join(out_dir, "rejects")))
+     .write.mode("errorifexists").parquet(os.path.join(out_dir, "rejects")))
     return events
 
 
@@ -185,12 +189,12 @@ def write_merged_store(spark: SparkSession, kv: DataFrame, requests: DataFrame,
 
     apply_json_settings(spark)
     actions_path = os.path.join(out_dir, "_actions")
-    rq.validated_actions(requests).write.mode("overwrite").parquet(actions_path)
+    rq.validated_actions(requests).write.mode("errorifexists").parquet(actions_path)
     actions = spark.read.parquet(actions_path)
     merged = kv_store.merge_state(kv, actions)
     changed = kv_store.changed_users(actions)
     upserts = os.path.join(out_dir, "upserts")
-    kv_store.state_as_keys(merged.join(changed, "user_name", "left_semi")).write.mode("overwrite").parquet(upserts)
+    kv_store.state_as_keys(merged.join(changed, "user_name", "left_semi")).write.mode("errorifexists").parquet(upserts)
     store = os.path.join(out_dir, "store")
-    kv_store.upsert_store(kv, actions).write.mode("overwrite").parquet(store)
+    kv_store.upsert_store(kv, actions).write.mode("errorifexists").parquet(store)
     return {"upserts": upserts, "store": store}
