@@ -98,7 +98,9 @@ def coerce_amount(value: Column) -> Column:
       the signed 64-bit range: NULL.
     """
     kind = json_type(value)
-    digits = F.regexp_extract(F.try_variant_get(value, "$", "string"), _INT_TEXT, 1)
+    # Read the text only for JSON strings: a conversion of another type would
+    # build a cast for every row.
+    digits = F.regexp_extract(F.when(kind == "STRING", F.try_variant_get(value, "$", "string")), _INT_TEXT, 1)
     return (F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"),
                    F.try_variant_get(value, "$", "bigint"))
             .when(kind == "BOOLEAN",
@@ -110,9 +112,8 @@ def coerce_amount(value: Column) -> Column:
 def strict_int32(value: Column) -> Column:
     """A JSON integer written without fraction or exponent and inside the
     32-bit range, as INT; NULL for anything else."""
-    as_long = F.try_variant_get(value, "$", "bigint")
-    return F.when((json_type(value) == "BIGINT") & as_long.between(-2147483648, 2147483647),
-                  as_long.cast("int"))
+    as_long = F.when(json_type(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    return F.when(as_long.between(-2147483648, 2147483647), as_long.cast("int"))
 
 
 def _path(name: str) -> str:

@@ -46,6 +46,9 @@ def build_session(app_name: str = "gamelake", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # JVM case mapping for upper/lower (header names are ASCII); the ICU
+        # path spends a long one-time class initialisation per executor.
+        "spark.sql.icu.caseMappings.enabled": "false",
         **JSON_SETTINGS,
     }
     if shuffle_partitions:
