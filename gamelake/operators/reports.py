@@ -1,5 +1,8 @@
 """Business reports over the typed event tables and the actions table.
 
+Sums of 64-bit amounts use ``try_sum``: a total beyond the BIGINT range is
+NULL instead of failing the job under ANSI arithmetic.
+
 All of them are grouped aggregates.  Counts, sums and averages aggregate
 map-side first (partial aggregation), so a hot key such as one bot account
 costs one partial row per map task before the shuffle, not its raw rows.
@@ -16,6 +19,13 @@ from pyspark.sql import Window
 from gamelake.functions.time_buckets import utc_day
 
 
+def _sum_or_zero(condition: Column) -> Column:
+    """Sum of ``amount`` over rows meeting ``condition``: 0 when there are
+    none, NULL when the total does not fit in BIGINT."""
+    return (F.when(F.count(F.when(condition, 1)) == 0, F.lit(0))
+            .otherwise(F.try_sum(F.when(condition, F.col("amount")))).cast("bigint"))
+
+
 def sword_popularity(swords: DataFrame) -> DataFrame:
     """(sword_name, purchases) over the sword table; a NULL name is its own row."""
     return swords.groupBy("sword_name").agg(F.count(F.lit(1)).alias("purchases"))
@@ -57,7 +67,7 @@ def guild_distinct_users(guilds: DataFrame) -> DataFrame:
 def top_spenders(outcomes: DataFrame, k: int = 10) -> DataFrame:
     """(rank, user_name, spent): players by the sum of their accepted spends."""
     spent = (outcomes.filter(F.col("accepted"))
-             .groupBy("user_name").agg(F.sum("amount").cast("bigint").alias("spent")))
+             .groupBy("user_name").agg(F.try_sum("amount").cast("bigint").alias("spent")))
     return top_k(spent, k, [F.col("spent").desc(), F.col("user_name").asc()], ["user_name", "spent"])
 
 
@@ -79,10 +89,9 @@ def daily_money_flow(ledger: DataFrame) -> DataFrame:
     spend = F.col("action") == "spend_money"
     return (ledger.groupBy(utc_day(F.col("ts")).alias("day"))
             .agg(F.count(F.when(earn, 1)).alias("earns"),
-                 F.coalesce(F.sum(F.when(earn, F.col("amount"))), F.lit(0)).cast("bigint").alias("earned"),
+                 _sum_or_zero(earn).alias("earned"),
                  F.count(F.when(spend, 1)).alias("spends"),
-                 F.coalesce(F.sum(F.when(spend & F.col("accepted"), F.col("amount"))), F.lit(0))
-                 .cast("bigint").alias("spent"),
+                 _sum_or_zero(spend & F.col("accepted")).alias("spent"),
                  F.count(F.when(spend & ~F.col("accepted"), 1)).alias("refused")))
 
 
@@ -150,10 +159,9 @@ def money_reconciliation(actions: DataFrame, money_events: DataFrame) -> DataFra
     spend = F.col("action") == "spend_money"
     requested = (actions.filter(earn | spend).groupBy("user_name")
                  .agg(F.count(F.when(earn, 1)).alias("earns"),
-                      F.coalesce(F.try_sum(F.when(earn, F.col("amount"))), F.lit(0)).cast("bigint").alias("earned"),
+                      _sum_or_zero(earn).alias("earned"),
                       F.count(F.when(spend, 1)).alias("spends"),
-                      F.coalesce(F.try_sum(F.when(spend, F.col("amount"))), F.lit(0)).cast("bigint")
-                      .alias("spend_attempted")))
+                      _sum_or_zero(spend).alias("spend_attempted")))
     logged = (money_totals(money_events)
               .select("user_name", F.col("earn_events").alias("logged_earns"),
                       F.col("earned").alias("logged_earned"), F.col("spend_events").alias("logged_spends"),
