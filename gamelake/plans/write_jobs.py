@@ -51,7 +51,8 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
 
 
 def _family_table(family: routing.EventFamily) -> list:
-    """Written columns: position, then the reference layout with User-Agent."""
+    """Written columns: position, then the published layout (Accept, Host,
+    User-Agent, event_type, user_name and the family's own fields)."""
     cols = [F.col(c) for c in routing.POSITION]
     for key, name in routing.COMMON_FIELDS:
         cols.append(F.col(name).alias(key))
