@@ -122,13 +122,15 @@ def assess_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
               .when(act.isin(*STATE_ACTIONS) & ~F.col("_is_object"), F.lit("malformed_body"))
               .when(act.isin(*STATE_ACTIONS) & field_missing, F.lit("missing_field"))
               .when(act.isin(*MONEY_ACTIONS) & amount.isNull(), F.lit("invalid_amount")))
+    # A refused request carries no fields, only its reason.
+    ok = reason.isNull()
     return fields.select(
         "seq", "ts", "method", "path", *keep, "action",
         F.when(act == "view_status", F.col("_path_user"))
-         .when(act.isin(*STATE_ACTIONS), user).alias("user_name"),
-        F.when(act == "purchase_sword", sword).alias("sword_name"),
-        F.when(act.isin(*GUILD_ACTIONS), guild).alias("guild_name"),
-        F.when(act.isin(*MONEY_ACTIONS), amount).alias("amount"),
+         .when(ok & act.isin(*STATE_ACTIONS), user).alias("user_name"),
+        F.when(ok & (act == "purchase_sword"), sword).alias("sword_name"),
+        F.when(ok & act.isin(*GUILD_ACTIONS), guild).alias("guild_name"),
+        F.when(ok & act.isin(*MONEY_ACTIONS), amount).alias("amount"),
         reason.alias("reason"),
     )
 
