@@ -72,11 +72,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
     It lives under the shared checkpoint folder the cluster names
     (``spark.checkpoint.dir`` or the context's checkpoint directory).  Only
-    when none is set, as in local tests, is a private folder created and
-    registered as the checkpoint directory.
+    when none is set and Spark runs in local mode, as in tests, is a private
+    folder created and registered as the checkpoint directory; on a cluster a
+    machine-local folder would not be shared, so the setting is required.
     """
     base = checkpoint_dir(spark)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor shares")
         base = tempfile.mkdtemp(prefix="gamelake-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base
