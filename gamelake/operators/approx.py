@@ -3,12 +3,17 @@
 * distinct counts use HyperLogLog++ (``approx_count_distinct``): a fixed-size
   sketch per group, merged map-side, and supported in streaming aggregations;
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``);
-* heavy hitters use exact per-sword counts, aggregated map-side, and keep the
-  swords at or above a share threshold of all purchases.
+* heavy hitters use Misra-Gries summaries: each partition keeps at most k
+  counters, so the shuffle carries at most k rows per partition however many
+  distinct swords there are, and the summed summaries undercount any sword
+  by at most N / (k + 1).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,14 +50,41 @@ def approx_amount_quantiles(money: DataFrame, accuracy: int = 10_000) -> DataFra
                     F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99")))
 
 
-def heavy_hitter_swords(swords: DataFrame, share: float = 0.0095) -> DataFrame:
-    """(sword_name, purchases_estimate) for swords with at least ``share`` of
-    all named purchases.  The total is a one-row aggregate joined on a
-    constant key, so the broadcast side is provably one row."""
-    named = swords.filter(F.col("sword_name").isNotNull())
-    counts = named.groupBy("sword_name").agg(F.count(F.lit(1)).alias("purchases_estimate"))
+def _misra_gries(k: int):
+    """Per-partition Misra-Gries summary of ``sword_name`` with at most k
+    counters.  Each Arrow batch is counted exactly and merged in; when more
+    than k counters remain, the (k+1)-th largest count is subtracted from
+    all and non-positive ones are dropped (a mergeable summary: the
+    undercount stays within rows / (k + 1))."""
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        for pdf in batches:
+            for name, n in pdf["sword_name"].value_counts(dropna=True).items():
+                counts[name] = counts.get(name, 0) + int(n)
+            if len(counts) > k:
+                cut = sorted(counts.values(), reverse=True)[k]
+                counts = {name: n - cut for name, n in counts.items() if n > cut}
+        yield pd.DataFrame({"sword_name": pd.Series(list(counts), dtype="object"),
+                            "purchases_estimate": pd.Series(list(counts.values()), dtype="int64")})
+    return summarize
+
+
+def heavy_hitter_swords(swords: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
+    """(sword_name, purchases_estimate) for the heavy hitters among named
+    purchases, in one pass.
+
+    Summaries with k = ceil(1 / error) counters undercount by at most
+    ``error`` * N, so a sword with ``share`` * N purchases or more is kept
+    (its estimate is at least (share - error) * N) and one below
+    (share - error) * N is not.  The total N is a one-row aggregate joined on
+    a constant key, so the broadcast side is provably one row.
+    """
+    k = int(-(-1 // error))
+    named = swords.select("sword_name").filter(F.col("sword_name").isNotNull())
+    summaries = named.mapInPandas(_misra_gries(k), "sword_name STRING, purchases_estimate BIGINT")
+    estimates = summaries.groupBy("sword_name").agg(F.sum("purchases_estimate").alias("purchases_estimate"))
     total = named.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(0))
-    return (counts.withColumn("_k", F.lit(0))
+    return (estimates.withColumn("_k", F.lit(0))
             .join(F.broadcast(total), "_k")
-            .filter(F.col("purchases_estimate") >= F.col("_n") * F.lit(share))
+            .filter(F.col("purchases_estimate") >= F.col("_n") * F.lit(share - error))
             .select("sword_name", "purchases_estimate"))

@@ -123,3 +123,13 @@ def test_money_reconciliation_flags_oversized_amounts(spark, scenario_log):
     assert {u for u, r in rows.items() if not r.matches} == {"dee"}
     assert rows["dee"].earned == 3000000000 and rows["dee"].logged_earned == 0 and rows["dee"].logged_earns == 1
     assert rows["ann"].spends == rows["ann"].logged_spends == 2
+
+
+def test_heavy_hitters_with_many_distinct_swords(spark):
+    # Made-up purchases: five heavy swords among thousands of one-off names.
+    rows = [(f"heavy{i}",) for i in range(5) for _ in range(400)] + [(f"rare{i}",) for i in range(18000)]
+    swords = spark.createDataFrame(rows, "sword_name STRING").repartition(6)
+    n = len(rows)
+    got = {r.sword_name: r.purchases_estimate for r in approx.heavy_hitter_swords(swords).collect()}
+    assert set(got) == {f"heavy{i}" for i in range(5)}
+    assert all(abs(v - 400) <= 0.001 * n for v in got.values())
