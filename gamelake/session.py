@@ -49,6 +49,10 @@ def build_session(app_name: str = "gamelake", master: str | None = None,
         # JVM case mapping for upper/lower (header names are ASCII); the ICU
         # path spends a long one-time class initialisation per executor.
         "spark.sql.icu.caseMappings.enabled": "false",
+        # Streaming state (de-duplication keys, per-player state) on local
+        # disk in RocksDB instead of the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         **JSON_SETTINGS,
     }
     if shuffle_partitions:
