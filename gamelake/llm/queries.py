@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamelake.llm.decontamination import find_benchmark_text
 from gamelake.llm.packed_ids import read_packed_ids, write_packed_ids
 from gamelake.llm.packing import pack_documents
 from gamelake.llm.sharding import assign_shards
@@ -32,3 +33,12 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = assign_shards(table(spark, folder, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Say how much of each document is benchmark text, and of which items."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = find_benchmark_text(docs, table(spark, folder, "benchmark"), text=None)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
