@@ -11,6 +11,7 @@ from gamelake.llm.packing import pack_documents
 from gamelake.llm.sharding import assign_shards
 from gamelake.llm.storage import table
 from gamelake.llm.tokens import tokenizer_path
+from gamelake.llm.warc import read_archives, write_archives
 from gamelake.session import work_dir
 
 END_ID = 1  # closes every document
@@ -42,3 +43,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to ZIP-packaged WARC archives and list the records read back."""
+    path = work_dir(spark, "archives")
+    write_archives(table(spark, folder, "pages"), path)
+    return read_archives(spark, path, with_payload=False).drop("url")
