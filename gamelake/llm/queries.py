@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gamelake.llm.decontamination import find_benchmark_text
 from gamelake.llm.packed_ids import read_packed_ids, write_packed_ids
 from gamelake.llm.packing import pack_documents
+from gamelake.llm.secrets import STRONG, find_secrets
 from gamelake.llm.sharding import assign_shards
 from gamelake.llm.storage import table
 from gamelake.llm.tokens import tokenizer_path
@@ -50,3 +51,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "archives")
     write_archives(table(spark, folder, "pages"), path)
     return read_archives(spark, path, with_payload=False).drop("url")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """List the secrets of every document: those of themselves and those linked by their parts."""
+    found = find_secrets(table(spark, folder, "documents"))
+    strong = F.filter("spans", lambda s: s["kind"].isin(*STRONG))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in STRONG]
+    return (found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("doc_id", *counts, F.sha2(listed(strong), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")))
