@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.llm.decontamination import find_benchmark_text
+from gamelake.llm.language import held_out, identify, train
 from gamelake.llm.packed_ids import read_packed_ids, write_packed_ids
 from gamelake.llm.packing import pack_documents
 from gamelake.llm.secrets import STRONG, find_secrets
@@ -61,3 +62,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in STRONG]
     return (found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select("doc_id", *counts, F.sha2(listed(strong), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language with models that a quarter of the documents is kept from."""
+    docs = table(spark, folder, "documents")
+    models = train(docs.where(~held_out()))
+    found = identify(docs.select("doc_id", "text"), models)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
