@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gamelake.llm.decontamination import find_benchmark_text
 from gamelake.llm.language import held_out, identify, train
+from gamelake.llm.near_duplicates import near_duplicates
 from gamelake.llm.packed_ids import read_packed_ids, write_packed_ids
 from gamelake.llm.packing import pack_documents
 from gamelake.llm.secrets import STRONG, find_secrets
@@ -70,3 +71,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     models = train(docs.where(~held_out()))
     found = identify(docs.select("doc_id", "text"), models)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Put every document in a class with its near-copies."""
+    found = near_duplicates(table(spark, folder, "documents"))
+    return (found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("doc_id", "class_id", "class_size", (F.col("kept") & (F.col("copy") == 1)).alias("kept")))
