@@ -29,12 +29,13 @@ def components(edges: DataFrame) -> DataFrame:
     minimum per node, which tasks pre-aggregate, and a join that Spark splits
     for nodes with many neighbours.
     """
-    now, before = staged(edges.select("a", "b").where("a != b").distinct(), "edges"), None
+    now = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before = None
     while True:
-        now = staged(_star(_star(now, large=True), large=False), "edges")
+        now = staged(now, "edges")
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
-        before = state
+        now, before = _star(_star(now, large=True), large=False), state
     leaves = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return leaves.union(now.select("b", "b").distinct())

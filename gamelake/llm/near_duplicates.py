@@ -5,10 +5,12 @@ before.  A sketch takes the few runs that one hash function puts lowest and
 keeps them in text order, so texts share it when they have the same runs in
 the same order.  Texts with a common sketch are candidates.
 
-In every group of candidates all are compared with one leader, never with each
-other.  Those that stay apart from it get further leaders, round after round,
-until a round finds no new link.  A comparison aligns the runs of both texts:
-only runs at most a band apart can be part of an alignment that is good enough.
+In every group of candidates all are compared with two leaders, never with each
+other.  Texts that share two or three sketches in a row form finer groups with
+leaders of their own, so that a family of copies whose members differ too much
+from its leaders is still linked through members that are closer.  A comparison
+aligns the runs of both texts: only runs at most a band apart can be part of an
+alignment that is good enough.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ def sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return out
     starts, sizes = offsets[filled], np.diff(offsets)[filled]
     for i in range(SKETCHES):
-        value = mix(hashes + np.uint64(i + 1) * np.uint64(BASE))
+        value = mix(hashes + np.uint64((i + 1) * BASE % (1 << 64)))
         places = np.zeros((RUNS, len(filled)), np.int64)
         for run in range(RUNS):
             least = np.minimum.reduceat(value, starts)
@@ -140,7 +142,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     first = F.min(F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "text_hash"))
     contents = rows.where("content is not null").groupBy("content").agg(first.alias("first"), F.first("runs").alias("runs"),
                                                                              F.first("sketches").alias("sketches"))
-    members = contents.select("content", "runs", "first", F.explode("sketches").alias("bucket"))
+    in_a_row = lambda i: [F.get("sketches", (i + k) % SKETCHES) for k in range(3)]
+    members = contents.select("content", "runs", "first", F.inline(F.transform("sketches", lambda one, i: F.struct(
+        one.alias("bucket"), F.array(one, F.xxhash64(*in_a_row(i)[:2]), F.xxhash64(*in_a_row(i))).alias("groups")))))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = staged(members.join(shared, "bucket"), "candidates")
     wanted = members.select("content", "first.doc_id", "first.text_hash").distinct()
@@ -148,27 +152,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts = staged(wanted.join(keyed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
                    .select("content", "text").dropDuplicates(["content"]), "texts")
 
+    grouped = members.select(F.explode("groups").alias("group"), "content", "runs")
+    one = F.struct("content", "runs")
+    leaders = (grouped.groupBy("group").agg(F.array(F.min(one), F.max(one)).alias("leaders"))
+               .select("group", F.explode("leaders").alias("leader")))
     # Texts whose lengths differ too much need no comparison.
     alike = F.least("runs", "leader.runs") >= F.greatest("runs", "leader.runs") * similarity - 1e-6
-    grouped = members.select("bucket", "content", "runs", F.col("content").alias("component"))
-    links = tried = None
-    turn = 0
-    while True:
-        leader = grouped.groupBy("bucket").agg(F.min_by(F.struct("content", "runs", "component"), F.xxhash64("content", F.lit(turn))).alias("leader"))
-        pairs = (grouped.join(leader, "bucket").where((F.col("leader.component") != F.col("component")) & alike)
-                 .select(F.least("leader.content", "content").alias("a"), F.greatest("leader.content", "content").alias("b")).distinct())
-        pairs = staged(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        tried = pairs if tried is None else tried.union(pairs)
-        new = staged(_links(pairs, texts, similarity), "links")
-        links = new if links is None else links.union(new)
-        if new.isEmpty():
-            break
-        classes = staged(components(links).toDF("content", "component"), "classes")
-        grouped = staged(members.select("bucket", "content", "runs").join(classes, "content", "left")
-                         .select("bucket", "content", "runs", F.coalesce("component", "content").alias("component")), "grouped")
-        turn += 1
-
-    classes = classes if turn else links.select(F.col("a").alias("content"), F.col("b").alias("component"))
+    pairs = (grouped.join(leaders, "group").where((F.col("leader.content") != F.col("content")) & alike)
+             .select(F.least("leader.content", "content").alias("a"), F.greatest("leader.content", "content").alias("b")).distinct())
+    classes = components(_links(pairs, texts, similarity)).toDF("content", "component")
     alone = F.xxhash64("doc_id", "text_hash").cast("string").cast("binary")
     classed = (rows.groupBy("doc_id", "text_hash").agg(F.first("content").alias("content"), F.count("*").alias("copies"))
                .join(classes, "content", "left").withColumn("component", F.coalesce("component", "content", alone)))

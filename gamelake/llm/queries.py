@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.llm.decontamination import find_benchmark_text
+from gamelake.llm.embedding_duplicates import linked_embeddings
 from gamelake.llm.language import held_out, identify, train
 from gamelake.llm.near_duplicates import near_duplicates
 from gamelake.llm.packed_ids import read_packed_ids, write_packed_ids
@@ -78,3 +79,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     found = near_duplicates(table(spark, folder, "documents"))
     return (found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select("doc_id", "class_id", "class_size", (F.col("kept") & (F.col("copy") == 1)).alias("kept")))
+
+
+def near_equal_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the near-equal embeddings of each label and keep one of every group."""
+    return linked_embeddings(table(spark, folder, "embeddings"))
