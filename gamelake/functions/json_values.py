@@ -6,8 +6,9 @@ parsed once per row and no Python worker is involved.
 Spark's JSON parser stops after the first complete value and ignores
 whatever follows (``{"a":1} x`` parses).  To accept only texts that hold
 exactly one JSON value, the text is parsed as the first element of a
-two-element array whose second element is a sentinel string: the parse is
-kept only if the sentinel comes back as element 1 and nothing follows it.
+two-element array whose second element is the text's own SHA-256: the parse is
+kept only if that comes back as element 1 and nothing follows it.  No text can
+hold its own hash, so none can fake the end.
 
 Parsing is the costly step, so the parsed document is computed in its own
 projection behind an always-true test on the (non-deterministic) partition
@@ -25,9 +26,6 @@ from pyspark.sql import functions as F
 # JSON's own white space characters (RFC 8259): space, tab, line feed, return.
 JSON_WHITESPACE = " \t\n\r"
 
-_SENTINEL = "\u0000end-of-document"
-_WRAP_SUFFIX = ',"\\u0000end-of-document"]'
-
 # Characters str.strip() removes around an integer text: Unicode white space
 # plus the ASCII file, group, record and unit separators.
 _INT_TEXT = r"^[\p{IsWhite_Space}\x{1c}-\x{1f}]*([+-]?[0-9]+)[\p{IsWhite_Space}\x{1c}-\x{1f}]*$"
@@ -45,17 +43,17 @@ def staged(value: Column) -> Column:
 
 
 def parse_document(text: Column) -> Column:
-    """VARIANT array ``[value, sentinel]``; NULL unless ``text`` is one JSON value.
+    """VARIANT array ``[value, hash of the text]``; NULL unless ``text`` is one JSON value.
 
     Paths into the value start with ``$[0]``.  Use :func:`is_document` to test
     that the parse covered the whole text.
     """
-    return staged(F.try_parse_json(F.concat(F.lit("["), text, F.lit(_WRAP_SUFFIX))))
+    return staged(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.sha2(text, 256), F.lit('"]'))))
 
 
-def is_document(wrapped: Column) -> Column:
-    """True when ``wrapped`` (from :func:`parse_document`) holds exactly one value."""
-    return (F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL), F.lit(False))
+def is_document(wrapped: Column, text: Column) -> Column:
+    """True when ``wrapped`` (:func:`parse_document` of ``text``) holds exactly one value."""
+    return (F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == F.sha2(text, 256), F.lit(False))
             & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
 
 
@@ -101,7 +99,9 @@ def coerce_amount(value: Column) -> Column:
     # Read the text only for JSON strings: a conversion of another type would
     # build a cast for every row.
     digits = F.regexp_extract(F.when(kind == "STRING", F.try_variant_get(value, "$", "string")), _INT_TEXT, 1)
-    return (F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"),
+    # A cast would take a double of 2^63 for the largest integer.
+    double = F.when(kind == "DOUBLE", F.try_variant_get(value, "$", "double"))
+    return (F.when((kind == "BIGINT") | kind.startswith("DECIMAL") | (double >= -2.0 ** 63) & (double < 2.0 ** 63),
                    F.try_variant_get(value, "$", "bigint"))
             .when(kind == "BOOLEAN",
                   F.when(F.try_variant_get(value, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))

@@ -1,7 +1,8 @@
 """Approximate answers that stay cheap at any scale.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``): a fixed-size
-  sketch per group, merged map-side, and supported in streaming aggregations;
+* distinct counts use HyperLogLog sketches of a fixed size per group, merged
+  map-side: one binary value for daily users, ``approx_count_distinct`` where
+  a stream keeps them as state;
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``);
 * heavy hitters use Misra-Gries summaries: each partition keeps at most k
   counters, so the shuffle carries at most k rows per partition however many
@@ -31,11 +32,12 @@ def approx_guild_distinct_users(guilds: DataFrame, rsd: float = 0.01) -> DataFra
     return approx_distinct_users(guilds, "guild_name", rsd)
 
 
-def approx_daily_active_users(actions: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """(day, users_estimate): estimated distinct players per UTC day.
-    At rsd 0.4%, the 2% bound is five standard deviations."""
+def approx_daily_active_users(actions: DataFrame, log_registers: int = 16) -> DataFrame:
+    """(day, users_estimate): estimated distinct players per UTC day.  With
+    2^16 registers, an error of 2% is about five standard deviations."""
     active = actions.filter(F.col("user_name").isNotNull()).select(utc_day(F.col("ts")).alias("day"), "user_name")
-    return approx_distinct_users(active, "day", rsd)
+    return active.groupBy("day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_name", log_registers)).alias("users_estimate"))
 
 
 def approx_amount_quantiles(money: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -104,7 +104,7 @@ def assess_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     raw_amount = jv.field(doc, "amount")
     fields = routed.select(
         "seq", "ts", "method", "path", *keep, "action", "_path_user",
-        jv.staged(jv.is_document(doc) & jv.starts_object(F.col("_body"))).alias("_is_object"),
+        jv.staged(jv.is_document(doc, F.col("_body")) & jv.starts_object(F.col("_body"))).alias("_is_object"),
         jv.staged(jv.string_value(jv.field(doc, "user_name"))).alias("_user"),
         jv.staged(jv.string_value(jv.field(doc, "sword_name"))).alias("_sword"),
         jv.staged(jv.string_value(jv.field(doc, "guild_name"))).alias("_guild"),
@@ -180,7 +180,7 @@ def amount_coercions(requests: DataFrame) -> DataFrame:
               .select("seq", F.col("body").alias("_body"))
               .withColumn("_doc", jv.parse_document(F.col("_body"))))
     raw = jv.field(F.col("_doc"), "amount")
-    ok = jv.is_document(F.col("_doc")) & jv.starts_object(F.col("_body")) & raw.isNotNull()
+    ok = jv.is_document(F.col("_doc"), F.col("_body")) & jv.starts_object(F.col("_body")) & raw.isNotNull()
     staged = parsed.select("seq", jv.staged(ok).alias("_ok"), jv.staged(jv.coerce_amount(raw)).alias("amount"))
     return staged.filter(F.col("_ok")).select("seq", "amount").distinct()
 

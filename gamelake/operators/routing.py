@@ -118,7 +118,7 @@ def parse_records(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     event_type = jv.field(doc, "event_type")
     reason = (F.when(F.col("_null"), F.lit("null_value"))
               .when(~F.col("_utf8"), F.lit("not_utf8"))
-              .when(~jv.is_document(doc), F.lit("not_json"))
+              .when(~jv.is_document(doc, F.col("json_text")), F.lit("not_json"))
               .when(~jv.starts_object(F.col("json_text")), F.lit("not_object"))
               .when(jv.json_type(event_type).isNull() | (jv.json_type(event_type) != "STRING"),
                     F.lit("no_event_type")))

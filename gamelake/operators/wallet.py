@@ -39,6 +39,11 @@ OPENING = "opening_balance"
 _OPENING_SEQ = -(2 ** 63)
 
 
+def _bigint(balance: int) -> int | None:
+    """A balance as the ledger shows it: NULL beyond 64 bits, though the fold goes on with it."""
+    return balance if -2 ** 63 <= balance < 2 ** 63 else None
+
+
 def _fold_partition(semantics: str):
     literal = semantics == "literal"
 
@@ -63,7 +68,7 @@ def _fold_partition(semantics: str):
                     user, has, bal = u, False, 0
                 a = amounts[i]
                 act = actions[i]
-                before[i] = bal if has else None
+                before[i] = _bigint(bal) if has else None
                 if act == OPENING:
                     has, bal = True, int(a)
                 elif act == "earn_money":
@@ -84,7 +89,7 @@ def _fold_partition(semantics: str):
                         accepted[i] = False
                     else:
                         bal = a - bal if literal else bal - a
-                after[i] = bal if has else None
+                after[i] = _bigint(bal) if has else None
             out = pd.DataFrame({
                 "seq": pdf["seq"].to_numpy(),
                 "ts": pdf["ts"],

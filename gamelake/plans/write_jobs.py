@@ -164,7 +164,7 @@ def publish_request_events(spark: SparkSession, requests: DataFrame, out_dir: st
     value = publish.event_value(etype, F.col("user_name"), F.col("sword_name"), F.col("guild_name"),
                                 F.col("amount"), F.col("headers"))
     accepted = F.col("reason").isNull() & (F.col("action") != "view_status")
-    (assessed.select("seq", "method", "path", "reason",
+    (assessed.select("seq", "ts", "method", "path", "reason",
                      F.when(accepted, etype).alias("event_type"), "user_name", "sword_name", "guild_name",
                      "amount", F.when(accepted, value).alias("value"),
                      F.when(accepted, "event").when(F.col("reason").isNotNull(), "reject")
@@ -172,30 +172,33 @@ def publish_request_events(spark: SparkSession, requests: DataFrame, out_dir: st
      .distinct()
      .write.mode("errorifexists").partitionBy("kind").parquet(staging))
     staged = spark.read.parquet(staging)
-    events = staged.filter(F.col("kind") == "event").select(*publish.PUBLISHED_COLUMNS)
+    events = staged.filter(F.col("kind") == "event").select("ts", *publish.PUBLISHED_COLUMNS)
     records = publish.as_log_records(events, topic, partitions)
     event_topic.write_topic(records, kafka_servers=kafka_servers, topic=topic,
                             path=os.path.join(out_dir, "topic"))
     (staged.filter(F.col("kind") == "reject").select(*rq.REJECT_COLUMNS)
      .write.mode("errorifexists").parquet(os.path.join(out_dir, "rejects")))
-    return events
+    return events.drop("ts")
 
 
 def write_merged_store(spark: SparkSession, kv: DataFrame, requests: DataFrame, out_dir: str) -> dict[str, str]:
     """Apply accepted requests to the store export and write, in the store's
     key layout, ``upserts`` (every key of each changed player, replacing the
     player's old keys and roster memberships) and ``store`` (the whole new
-    store, other services' keys unchanged)."""
+    store, other services' keys unchanged), besides ``status``, the new state
+    as a row per player."""
     from gamelake.operators import kv_store
 
     apply_json_settings(spark)
     actions_path = os.path.join(out_dir, "_actions")
     rq.validated_actions(requests).write.mode("errorifexists").parquet(actions_path)
     actions = spark.read.parquet(actions_path)
-    merged = kv_store.merge_state(kv, actions)
+    status = os.path.join(out_dir, "status")
+    kv_store.merge_state(kv, actions).write.mode("errorifexists").parquet(status)
+    merged = spark.read.parquet(status)
     changed = kv_store.changed_users(actions)
     upserts = os.path.join(out_dir, "upserts")
     kv_store.state_as_keys(merged.join(changed, "user_name", "left_semi")).write.mode("errorifexists").parquet(upserts)
     store = os.path.join(out_dir, "store")
-    kv_store.upsert_store(kv, actions).write.mode("errorifexists").parquet(store)
-    return {"upserts": upserts, "store": store}
+    kv_store.upsert_store(kv, actions, merged).write.mode("errorifexists").parquet(store)
+    return {"upserts": upserts, "store": store, "status": status}

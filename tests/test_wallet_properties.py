@@ -29,3 +29,13 @@ def test_fold_matches_brute_force(spark, rows, partitions):
         assert got == {r[0]: r for r in want_rows}
         finals = {r.user_name: r.money for r in wallet.final_balances(ledger).collect()}
         assert finals == want_final
+
+
+def test_balances_past_64_bits_are_null_and_still_decide(spark):
+    from gamelake.operators import wallet
+    big = 9 * 10 ** 18
+    rows = [(i, None, a, "u", n) for i, (a, n) in enumerate(
+        [("earn_money", big), ("earn_money", big), ("spend_money", big), ("spend_money", big)])]
+    acts = spark.createDataFrame(rows, "seq BIGINT, ts TIMESTAMP, action STRING, user_name STRING, amount BIGINT")
+    got = wallet.wallet_ledger(acts).orderBy("seq").collect()
+    assert [(r.balance_after, r.accepted) for r in got] == [(big, True), (None, True), (big, True), (0, True)]
