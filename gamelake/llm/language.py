@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gamelake.llm.tokens import text_column, text_slices
 
 ORDER = 4
+SLICE = 1 << 19         # bytes of text scored at once; each takes some 100 bytes of memory meanwhile
 SAMPLE_DOCS = 4_000     # labelled documents a language's model is fitted on, about
 HOLD_BACK = 8           # every 8th of them calibrates the rejection instead
 SPREAD = 3.0            # a text is rejected beyond this many times the held-back texts' largest usual distance,
@@ -190,7 +191,7 @@ def train(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS) -> Language
             langs = batch.column(1).to_numpy(zero_copy_only=False)
             for lang in set(langs):
                 own = text_column(batch).filter(pa.array(langs == lang))
-                for _, part in text_slices(own):
+                for _, part in text_slices(own, SLICE):
                     strings, counts = np.unique(characters(part)[0], return_counts=True)
                     yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(strings), pa.string()),
                                                       "string": pa.array(strings.view(np.int64)), "n": pa.array(counts)})
@@ -222,7 +223,7 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in text_slices(text_column(batch)):
+            for row, texts in text_slices(text_column(batch), SLICE):
                 part = batch.slice(row, len(texts))
                 entropy, sizes, letters = models.entropies(texts)
                 known = letters & bool(models.names)

@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20    # text handled at once in a task
-CACHED_WORDS = 600_000   # words remembered by a Python worker; later new ones are encoded per slice
+SLICE_BYTES = 2 << 20    # text handled at once in a task
+CACHED_WORDS = 250_000   # words remembered by a Python worker; later new ones are encoded per slice
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Lower-cases ASCII letters and turns line ends into blanks.
