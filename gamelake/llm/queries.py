@@ -14,6 +14,7 @@ from gamelake.llm.packing import pack_documents
 from gamelake.llm.secrets import STRONG, find_secrets
 from gamelake.llm.sharding import assign_shards
 from gamelake.llm.storage import table
+from gamelake.llm.suffix_duplicates import remove_repeats
 from gamelake.llm.tokens import tokenizer_path
 from gamelake.llm.warc import read_archives, write_archives
 from gamelake.session import work_dir
@@ -84,3 +85,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_equal_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Link the near-equal embeddings of each label and keep one of every group."""
     return linked_embeddings(table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 50 bytes or more that an earlier document has."""
+    return remove_repeats(table(spark, folder, "documents")).drop("kept")
