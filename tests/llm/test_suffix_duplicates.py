@@ -1,11 +1,10 @@
 import hashlib
 import random
-from types import SimpleNamespace
 
 import numpy as np
 
 from gamelake.llm import suffix_duplicates
-from gamelake.llm.suffix_duplicates import Run, merged, remove_repeats, sorted_suffixes
+from gamelake.llm.suffix_duplicates import Run, anchors, merged, remove_repeats, sorted_suffixes
 
 
 def brute(rows, length):
@@ -33,28 +32,45 @@ def test_merge_knows_what_is_shared():
     runs, every = [], []
     for _ in range(5):
         raw = rng.integers(97, 99, 80).astype(np.uint8)
-        place, shared, _ = sorted_suffixes(raw, np.array([0, 30, 80]), 10)
-        strings = [raw[p:p + 10].tobytes() for p in place]
-        assert strings == sorted(strings) and len(place) == 21 + 41
-        every += strings
-        runs.append(Run(SimpleNamespace(docs=np.zeros(len(place), np.int64), hashes=np.zeros(len(place), np.int64), places=place.astype(np.int32),
-                                        shared=shared.tobytes(), rests=b"".join(s[n:] for s, n in zip(strings, shared))), 10))
+        at = np.arange(0, 60)
+        order, shared, strings = sorted_suffixes(raw, at, np.zeros(60, int), np.minimum(at, 4), 20)
+        assert sorted(order) == list(at)
+        keys = [s.tobytes() for s in strings]
+        assert keys == sorted(raw[p:p + 20].tobytes().ljust(20, b"\0") + raw[max(p - 4, 0):p][::-1].tobytes().ljust(4, b"\0") for p in at)
+        every += keys
+        runs.append(Run(shared.tobytes(), b"".join(s[n:] for s, n in zip(keys, shared)), 24))
     last, got = b"", []
     for run, shared in merged(runs):
-        assert shared == next((i for i, (x, y) in enumerate(zip(last, run.now)) if x != y), min(len(last), 10))
+        assert shared == next((i for i, (x, y) in enumerate(zip(last, run.now)) if x != y), min(len(last), 24))
         last = run.now
         got.append(last)
     assert got == sorted(every)
 
 
+def test_equal_strings_have_equal_anchors():
+    rng = np.random.default_rng(2)
+    raw = np.tile(rng.integers(97, 99, 90), 5).astype(np.uint8)
+    raw[200] = 120
+    offsets = np.array([0, 0, 140, 170, 450])
+    seen, strings = {}, 0
+    for _, at, doc, nearest, farthest in zip(*anchors(raw, offsets, 50)):
+        for distance in range(nearest, farthest + 1):
+            start = at - distance
+            assert offsets[doc] <= start and start + 50 <= offsets[doc + 1]
+            assert seen.setdefault(raw[start:start + 50].tobytes(), distance) == distance
+            strings += 1
+    assert strings == (140 - 49) + (280 - 49)
+
+
 def test_same_as_a_table_of_all_strings(spark, monkeypatch):
     rng = random.Random(6)
     parts = ["".join(rng.choice("abé ") for _ in range(rng.randint(5, 90))) for _ in range(12)]  # made-up passages
     texts = [None, "", "short", "x" * 120, "x" * 90, *("".join(rng.choice(parts) for _ in range(rng.randint(1, 6))) for _ in range(60))]
     rows = [(i * 7 % 65, t) for i, t in enumerate(texts)] + [(None, texts[9]), (3, texts[9]), (3, texts[9])]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, place string").repartition(4)
-    for size in (4 << 20, 1000):
+    for size, buffered in ((4 << 20, 100_000), (1000, 1)):
         monkeypatch.setattr(suffix_duplicates, "RANGE_BYTES", size)
+        monkeypatch.setattr(suffix_duplicates, "BUFFERED", buffered)
         got = remove_repeats(docs).drop("kept").collect()
         assert sorted(map(tuple, got), key=repr) == brute(rows, 50)
 
