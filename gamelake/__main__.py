@@ -2,7 +2,7 @@
 
 Commands
   show NAME --data DIR             run one job of gamelake.plans and print its rows
-  publish-tables --data DIR --out DIR
+  publish-tables (--data DIR | --kafka SERVERS) --out DIR [--starting OFFSETS] [--ending OFFSETS]
                                    replay the topic once, write and register the typed tables
   rebuild-state --data DIR --out DIR
                                    write actions, rejects, roster and the status table
@@ -14,11 +14,15 @@ Commands
                                    until stopped (Ctrl-C) or one of the queries fails
 
 DIR is the folder holding requests.parquet, event_log.parquet and kv_dump.parquet.
+OFFSETS is earliest, latest or an offset per partition, such as {"0": 1500, "1": 1420};
+the start is included, the end is not.  --hive, before the command, registers tables in
+the Hive metastore, where they outlive the session.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from gamelake.session import build_session
@@ -35,10 +39,18 @@ def _jobs() -> dict:
     return found
 
 
+def _offsets(text: str) -> str | dict[int, int]:
+    """A replay bound as given on the command line."""
+    if text in ("earliest", "latest"):
+        return text
+    return {int(partition): int(offset) for partition, offset in json.loads(text).items()}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m gamelake", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
+    parser.add_argument("--hive", action="store_true", help="register tables in the Hive metastore")
     sub = parser.add_subparsers(dest="command", required=True)
 
     show = sub.add_parser("show")
@@ -48,10 +60,14 @@ def main(argv: list[str] | None = None) -> int:
 
     for command in ("publish-tables", "rebuild-state", "publish-events", "merge-store"):
         p = sub.add_parser(command)
-        p.add_argument("--data", required=True)
+        p.add_argument("--data", required=command != "publish-tables")
         p.add_argument("--out", required=True)
-        if command == "publish-events":
+        if command in ("publish-tables", "publish-events"):
             p.add_argument("--kafka", default=None)
+        if command == "publish-tables":
+            p.add_argument("--starting", type=_offsets, default="earliest")
+            p.add_argument("--ending", type=_offsets, default="latest")
+        if command == "publish-events":
             p.add_argument("--literal", action="store_true")
 
     stream = sub.add_parser("stream-tables")
@@ -62,7 +78,9 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--starting", default="earliest")
 
     args = parser.parse_args(argv)
-    spark = build_session("gamelake", master=args.master)
+    if args.command == "publish-tables" and not (args.data or args.kafka):
+        parser.error("publish-tables needs --data or --kafka")
+    spark = build_session("gamelake", master=args.master, hive=args.hive)
 
     if args.command == "show":
         jobs = _jobs()
@@ -73,9 +91,12 @@ def main(argv: list[str] | None = None) -> int:
 
     from gamelake.plans import write_jobs
     from gamelake.sources import tables
+    from gamelake.sources.event_topic import read_topic
 
     if args.command == "publish-tables":
-        locations = write_jobs.publish_typed_tables(spark, tables.read_event_log(spark, args.data), args.out)
+        log = read_topic(spark, kafka_servers=args.kafka, path=args.data and tables.table_path(args.data, "event_log"),
+                         starting=args.starting, ending=args.ending)
+        locations = write_jobs.publish_typed_tables(spark, log, args.out)
         for name, path in locations.items():
             print(f"{name}\t{path}")
     elif args.command == "rebuild-state":

@@ -88,15 +88,14 @@ def late_records(log: DataFrame, lag_us: int = 600_000_000, bucket_size: int = D
             .select(*POSITION, "timestamp", (F.col("_prior") - F.col("_us")).alias("behind_us")))
 
 
-def replay_range(log: DataFrame, ranges: dict[tuple[str, int], tuple[int | None, int | None]] | None = None) -> DataFrame:
-    """Records inside per-partition offset ranges, copies once.
+def in_range(log: DataFrame, ranges: dict[tuple[str, int], tuple[int | None, int | None]]) -> DataFrame:
+    """Records inside per-partition offset ranges, copies included.
 
     ``ranges`` maps (topic, partition) to (start inclusive, end exclusive);
     None on either side means open.  Partitions not named are read whole.
     The range predicates are plain comparisons, so they reach the Parquet
     scan (or the Kafka source's offset options when reading a live topic).
     """
-    ranges = ranges or {}
     named = F.lit(False)
     keep = F.lit(False)
     for (topic, partition), (start, end) in ranges.items():
@@ -108,7 +107,12 @@ def replay_range(log: DataFrame, ranges: dict[tuple[str, int], tuple[int | None,
         if end is not None:
             cond = cond & (F.col("offset") < end)
         keep = keep | cond
-    selected = log.filter(keep | ~named)
+    return log.filter(keep | ~named)
+
+
+def replay_range(log: DataFrame, ranges: dict[tuple[str, int], tuple[int | None, int | None]] | None = None) -> DataFrame:
+    """Records inside per-partition offset ranges (see :func:`in_range`), copies once."""
+    selected = in_range(log, ranges or {})
     return distinct_log(selected.select("key", "value", *POSITION, "timestamp", "timestampType"))
 
 

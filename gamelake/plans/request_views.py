@@ -159,7 +159,9 @@ def user_status_lookup(spark: SparkSession, data_dir: str, names: list[str] | No
         wanted = acts.filter(F.col("action") == "view_status").select("user_name")
     else:
         wanted = spark.createDataFrame([(n,) for n in names], "user_name STRING")
-    return state.status_lookup(state.user_status(acts), wanted)
+    wanted = wanted.distinct()
+    # Only the listed players' actions reach the aggregates and the wallet fold.
+    return state.status_lookup(state.user_status(acts.join(wanted, "user_name", "left_semi")), wanted)
 
 
 def status_read_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,17 +29,9 @@ def apply_json_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def build_session(app_name: str = "gamelake", master: str | None = None,
-                  shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time and the JSON settings.
-
-    On a cluster pass ``master=None`` and let spark-submit decide; the
-    shuffle partition count then comes from AQE coalescing unless given.
-    """
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
+def session_settings(shuffle_partitions: int | None = None, hive: bool = False,
+                     extra: dict[str, str] | None = None) -> dict[str, str]:
+    """What :func:`build_session` sets; ``extra`` has the last word."""
     conf = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -57,8 +49,25 @@ def build_session(app_name: str = "gamelake", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
-    for key, value in conf.items():
+    if hive:
+        conf["spark.sql.catalogImplementation"] = "hive"
+    return conf | (extra or {})
+
+
+def build_session(app_name: str = "gamelake", master: str | None = None,
+                  shuffle_partitions: int | None = None, hive: bool = False,
+                  extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with adaptive execution, UTC time and the JSON settings.
+
+    On a cluster pass ``master=None`` and let spark-submit decide; the
+    shuffle partition count then comes from AQE coalescing unless given.
+    ``hive`` keeps registered tables in the Hive metastore that the cluster's
+    ``hive-site.xml`` names, so that other sessions find them by name.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    for key, value in session_settings(shuffle_partitions, hive, extra).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -2,6 +2,8 @@
 
 from conftest import data_dir
 from gamelake.__main__ import main
+from gamelake.session import session_settings
+from gamelake.sources.event_topic import read_topic
 
 
 def test_show_and_merge_store(spark, tmp_path, capsys):
@@ -11,3 +13,31 @@ def test_show_and_merge_store(spark, tmp_path, capsys):
     out = capsys.readouterr().out
     assert "upserts\t" in out and "store\t" in out
     assert spark.read.parquet(str(tmp_path / "store" / "store")).count() > 0
+
+
+def test_publish_tables_replays_the_offsets_asked_for(spark, tmp_path):
+    log = spark.read.parquet(data_dir("sf0.001") + "/event_log.parquet").where("topic = 'events'")
+    split = log.where("partition = 0").selectExpr("cast(percentile(offset, 0.5) as bigint)").first()[0]
+    out = tmp_path / "tables"
+    assert main(["publish-tables", "--data", data_dir("sf0.001"), "--out", str(out),
+                 "--starting", f'{{"0": {split}}}', "--ending", f'{{"0": {split + 40}}}']) == 0
+    tables = [spark.read.parquet(str(out / name)).select("partition", "offset")
+              for name in ("sword_events", "guild_events", "money_events", "corrupt_records")]
+    got = tables[0].union(tables[1]).union(tables[2]).union(tables[3])
+    offsets = {r.offset for r in got.where("partition = 0").collect()}
+    assert offsets and min(offsets) >= split and max(offsets) < split + 40
+    assert got.where("partition = 1").count() > 0
+
+
+def test_replay_keeps_copies(spark, tmp_path):
+    log = spark.read.parquet(data_dir("sf0.001") + "/event_log.parquet").where("topic = 'events'").limit(20)
+    path = str(tmp_path / "log")
+    log.union(log).write.parquet(path)
+    lowest = log.selectExpr("min(offset)").first()[0]
+    starting = {r.partition: lowest for r in log.select("partition").distinct().collect()}
+    assert read_topic(spark, path=path, starting=starting).count() == spark.read.parquet(path).count()
+
+
+def test_hive_catalog_is_an_option():
+    assert session_settings(hive=True)["spark.sql.catalogImplementation"] == "hive"
+    assert "spark.sql.catalogImplementation" not in session_settings()
