@@ -198,8 +198,11 @@ def _shared_anchors(keyed: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for row, texts in text_slices(text_column(batch), SLICE):
                 hashes, _, doc, _, _ = anchors(*text_bytes(texts), length)
-                own = np.asarray(batch.column(0))[row + doc]
-                yield pa.RecordBatch.from_pydict({"anchor": hashes.view(np.int64), "text_hash": own})
+                own, hashes = np.asarray(batch.column(0))[row + doc], hashes.view(np.int64)
+                order = np.lexsort([own, hashes])
+                new = np.append(True, (np.diff(own[order]) != 0) | (np.diff(hashes[order]) != 0))[:len(own)]
+                once = np.sort(order[new])
+                yield pa.RecordBatch.from_pydict({"anchor": hashes[once], "text_hash": own[once]})
 
     same = Window.partitionBy("anchor")
     found = keyed.select("text_hash", "text").mapInArrow(find, "anchor long, text_hash long")
