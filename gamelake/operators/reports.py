@@ -175,3 +175,41 @@ def money_reconciliation(actions: DataFrame, money_events: DataFrame) -> DataFra
     agree = ((F.col("earns") == F.col("logged_earns")) & (F.col("earned") == F.col("logged_earned"))
              & (F.col("spends") == F.col("logged_spends")) & (F.col("spend_attempted") == F.col("logged_spent")))
     return out.withColumn("matches", agree)
+
+
+def player_sessions(actions: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Play sessions: a player's actions with no pause longer than the gap.
+
+    Actions are first summed up per player and stretch of ``gap_seconds``,
+    which never spans two sessions.  So the ordered pass sees at most one row
+    per stretch, however busy the player.  Actions without a time form a
+    session of their own.
+    """
+    gap = gap_seconds * 1_000_000
+    n = lambda action: F.count(F.when(F.col("action") == action, 1))
+    micros = F.unix_micros("ts")
+    stretches = (actions.filter(F.col("user_name").isNotNull())
+                 .groupBy("user_name", F.floor(micros / F.lit(gap)).alias("_stretch"))
+                 .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("actions"),
+                      n("purchase_sword").alias("purchases"), n("earn_money").alias("earns"), n("spend_money").alias("spends")))
+    in_order = Window.partitionBy("user_name").orderBy("_stretch")
+    pause = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_order))
+    starts = stretches.withColumn("_new", F.when(pause <= gap, 0).otherwise(1))
+    return (starts.withColumn("_session", F.sum("_new").over(in_order))
+            .groupBy("user_name", "_session")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 *[F.sum(c).alias(c) for c in ("actions", "purchases", "earns", "spends")])
+            .drop("_session"))
+
+
+def player_retention(actions: DataFrame) -> DataFrame:
+    """(cohort_day, days_since, cohort_size, players): of the players who
+    started on a UTC day, how many were active so many days later.  Actions
+    without a time are left out."""
+    days = (actions.filter(F.col("user_name").isNotNull() & F.col("ts").isNotNull())
+            .select("user_name", utc_day(F.col("ts")).alias("day")).distinct())
+    active = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_name")))
+    counted = (active.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_since"))
+               .agg(F.count(F.lit(1)).alias("players")))
+    size = F.max(F.when(F.col("days_since") == 0, F.col("players"))).over(Window.partitionBy("cohort_day"))
+    return counted.select("cohort_day", "days_since", size.alias("cohort_size"), "players")

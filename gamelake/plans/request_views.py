@@ -218,3 +218,13 @@ def action_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     other = acts.filter(F.col("action").isin("default", "purchase_sword", "join_guild", "leave_guild"))
     return other.select("seq", messages.plain_message().alias("message")).unionByName(
         ledger.select("seq", messages.money_message().alias("message")))
+
+
+def player_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """How often and how long people play: actions grouped into sessions."""
+    return reports.player_sessions(actions(spark, data_dir), gap_seconds)
+
+
+def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players of each starting day come back on later days."""
+    return reports.player_retention(actions(spark, data_dir))
