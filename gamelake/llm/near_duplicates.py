@@ -5,12 +5,13 @@ before.  A sketch takes the few runs that one hash function puts lowest and
 keeps them in text order, so texts share it when they have the same runs in
 the same order.  Texts with a common sketch are candidates.
 
-In every group of candidates all are compared with two leaders, never with each
-other.  Texts that share two or three sketches in a row form finer groups with
-leaders of their own, so that a family of copies whose members differ too much
-from its leaders is still linked through members that are closer.  A comparison
-aligns the runs of both texts: only runs at most a band apart can be part of an
-alignment that is good enough.
+In every group of candidates all are first compared with two leaders.  Texts
+that share two or three sketches in a row form finer groups with leaders of
+their own.  This links most near-copies.  Where a group still spans several
+classes, each text is then compared with all those of other classes, in blocks
+of bounded size, so a text that is close to any other of its group is linked.
+A comparison aligns the runs of both texts: only runs at most a band apart can
+be part of an alignment that is good enough.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ SKETCHES = 12
 RUNS = 3           # runs of words in a sketch
 SIMILARITY = 0.8   # common runs in order, to all different runs of both texts
 SLICE = 1 << 20
+BLOCK = 500             # texts of a group compared with as many others at once
+BLOCK_RUNS = 1 << 19    # runs of words in these, about
 
 
 def sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -129,6 +133,75 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary")
 
 
+def _parities(hashes: np.ndarray, offsets: np.ndarray, bits: int) -> np.ndarray:
+    """A row per text: 1 where an odd number of its runs has a remainder, else -1.
+    Rows of two texts differ in no more places than the texts have different runs."""
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    counts = np.bincount(owner * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=(len(offsets) - 1) * bits)
+    return np.where(counts % 2, 1, -1).astype(np.float32).reshape(-1, bits)
+
+
+def _joins(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Pairs (a, b) of classes that a link between texts of two blocks joins.
+
+    Texts outside the group's main class (``other``) are compared with all.
+    Pairs that share a smaller group too are left to that one.
+    """
+    hashes, sizes = [], []
+    for _, texts in text_slices(pa.array(rows["text"], pa.string()), SLICE):
+        found, offsets = shingle_hashes(find_words(texts))
+        hashes.append(label_occurrences(found, offsets))
+        sizes.append(np.diff(offsets))
+    hashes, sizes = np.concatenate(hashes), np.concatenate(sizes)
+    offsets = np.append(0, np.cumsum(sizes))
+    other, left = rows["other"].to_numpy(), rows["left"].to_numpy()
+    right = np.flatnonzero(~left)
+    left = np.flatnonzero(left if left.any() else other)  # a group of one block is sent once
+    label, names = pd.factorize(rows["component"])
+    rank = pd.factorize(rows["content"], sort=True)[0]
+    total = sizes[left][:, None] + sizes[right]
+    need = similarity * total / (1 + similarity)
+    parities = _parities(hashes, offsets, 1 << min(14, max(8, int(sizes.max()).bit_length() + 1)))
+    apart = (parities.shape[1] - parities[left] @ parities[right].T) / 2
+    near = (apart <= total - 2 * need + 1e-6) & (np.minimum(sizes[left][:, None], sizes[right]) >= need - 1e-6)
+    near &= (label[left][:, None] != label[right]) & (~other[right] | (rank[left][:, None] < rank[right]))
+    x, y = np.nonzero(near)
+    order = np.argsort(apart[x, y], kind="stable")
+    groups, bucket = [set(g) for g in rows["buckets"]], rows["bucket"].iat[0]
+    joined, edges = label.copy(), []
+    for a, b in zip(left[x[order]].tolist(), right[y[order]].tolist()):
+        if (joined[a] != joined[b] and min(groups[a] & groups[b]) == bucket
+                and alignment(hashes[offsets[a]:offsets[a + 1]], hashes[offsets[b]:offsets[b + 1]], similarity)):
+            edges.append((names[label[a]], names[label[b]]))
+            joined[joined == joined[b]] = joined[a]
+    return pd.DataFrame(edges, columns=["a", "b"])
+
+
+def _joined_classes(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """(component, whole) for the classes that links within a group join, from
+    members (bucket, content, runs) and the classes so far."""
+    known = staged(members.select("bucket", "content", "runs").join(classes, "content", "left")
+                   .withColumn("component", F.coalesce("component", "content")), "grouped")
+    counts = known.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("runs").alias("runs"))
+    # In a group of up to three texts, the two leaders leave no pair out.
+    split = (counts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("runs").alias("all_runs"), F.max(F.struct("n", "component", "runs")).alias("main"))
+             .where("n > 3 and n > main.n"))
+    blocks = lambda n, runs: F.greatest(F.ceil(n / BLOCK), F.ceil(runs / BLOCK_RUNS))
+    split = split.select("bucket", F.col("main.component").alias("main"), blocks(F.col("n"), F.col("all_runs")).alias("blocks"),
+                         blocks(F.col("n") - F.col("main.n"), F.col("all_runs") - F.col("main.runs")).alias("other_blocks"))
+    wide = staged(known.join(split, "bucket").withColumn("other", F.col("component") != F.col("main")).drop("runs", "main"), "split")
+    own = lambda n: F.pmod(F.xxhash64("content"), F.col(n))
+    tasks = lambda n, task: F.transform(F.sequence(F.lit(0).cast("long"), F.col(n) - 1), task)
+    to = lambda low, high, left: F.struct(low.alias("low"), high.alias("high"), F.lit(left).alias("left"))
+    dealt = F.when(F.col("other") & (F.col("blocks") > 1), F.concat(
+        tasks("other_blocks", lambda i: to(i, own("blocks"), False)), tasks("blocks", lambda i: to(own("other_blocks"), i, True)))
+    ).otherwise(tasks("other_blocks", lambda i: to(i, own("blocks"), False)))
+    sent = (wide.join(wide.groupBy("content").agg(F.collect_set("bucket").alias("buckets")), "content").join(texts, "content")
+            .select("bucket", "content", "component", "other", "buckets", "text", F.inline(dealt)))
+    joins = sent.groupBy("bucket", "low", "high").applyInPandas(lambda rows: _joins(rows, similarity), "a binary, b binary")
+    return components(staged(joins, "joins")).toDF("component", "whole")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of near-copies, a row per different (doc_id, text).
 
@@ -161,9 +234,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     pairs = (grouped.join(leaders, "group").where((F.col("leader.content") != F.col("content")) & alike)
              .select(F.least("leader.content", "content").alias("a"), F.greatest("leader.content", "content").alias("b")).distinct())
     classes = components(_links(pairs, texts, similarity)).toDF("content", "component")
+    joined = _joined_classes(members, classes, texts, similarity)
     alone = F.xxhash64("doc_id", "text_hash").cast("string").cast("binary")
     classed = (rows.groupBy("doc_id", "text_hash").agg(F.first("content").alias("content"), F.count("*").alias("copies"))
-               .join(classes, "content", "left").withColumn("component", F.coalesce("component", "content", alone)))
+               .join(classes, "content", "left").withColumn("component", F.coalesce("component", "content", alone))
+               .join(joined, "component", "left").withColumn("component", F.coalesce("whole", "component")))
     heads = classed.groupBy("component").agg(first.alias("head"), F.count("*").alias("class_size"))
     kept = F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & (F.col("text_hash") == F.col("head.text_hash"))
     return classed.join(heads, "component").select("doc_id", "text_hash", "copies", F.col("head.doc_id").alias("class_id"),

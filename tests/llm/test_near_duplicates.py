@@ -4,8 +4,9 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from gamelake.llm import near_duplicates as near_duplicates_module
 from gamelake.llm.graph import components
-from gamelake.llm.near_duplicates import alignment, drop_near_copies, near_duplicates
+from gamelake.llm.near_duplicates import alignment, drop_near_copies, near_duplicates, sketches
 from gamelake.llm.shingles import label_occurrences, shingle_hashes
 from gamelake.llm.words import find_words
 
@@ -105,3 +106,27 @@ def test_repeated_rows_and_nothing(spark):
     assert sorted(map(tuple, left)) == [(0, text + "!"), (1, "other text")]
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(nothing).count() == 0 and drop_near_copies(nothing).count() == 0
+
+
+def test_members_far_from_every_leader_are_linked(spark, monkeypatch):
+    """Made-up copies that differ from the original in many places, but each from some other in few."""
+    rng = random.Random(5)
+    texts = []
+    for family in range(4):
+        words = [f"f{family}w{i}" for i in range(300)]
+        for step in range(40):
+            texts.append(" ".join(words))
+            words[rng.randrange(300)] = words[rng.randrange(300)] = f"f{family}new{step}"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    monkeypatch.setattr(near_duplicates_module, "SKETCHES", 1)  # a text is in one group only
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 4, raising=False)
+    hashes, offsets = shingle_hashes(find_words(pa.array(texts)))
+    hashes = label_occurrences(hashes, offsets)
+    groups, each = sketches(hashes, offsets)[:, 0], np.split(hashes, offsets[1:-1])
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if label[i] != label[j] and groups[i] == groups[j] and alignment(each[i], each[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == dict(enumerate(label))
