@@ -12,6 +12,10 @@ the runs and keeps, for every contender, the prefix it is known to share with
 the last winner; such bytes are never compared again.  What neighbours share on
 both sides of an anchor tells which strings around it are equal, and all but
 those of the smallest document are repeats.
+
+All suffixes of an anchor are merged in one task.  For anchors with more than a
+task should hold, each string around them is a row instead, and Spark finds the
+smallest document of every string.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ ANCHOR = 16              # bytes of an anchor
 SLICE = 2 << 20          # bytes of text handled at once
 RANGE_BYTES = 8 << 20    # text whose suffixes are merged together, about
 BUFFERED = 100_000       # merged suffixes compared at once, and the rest of their last anchor
+SPELLED = 1 << 16        # strings around common anchors written at once
+COMMON = 200_000         # suffixes of one anchor that are merged in a task, at most
 NO_ID = 2 ** 63 - 1      # stands for a null doc_id, which comes last
 RUN = "span int, docs binary, hashes binary, places binary, nearest binary, farthest binary, shared binary, rests binary"
 
@@ -193,7 +199,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _shared_anchors(keyed: DataFrame, length: int) -> DataFrame:
-    """Per text_hash, the anchors that another text has too."""
+    """Per text_hash, the anchors that another text has too: those to merge, and the common ones."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in text_slices(text_column(batch), SLICE):
@@ -201,13 +207,40 @@ def _shared_anchors(keyed: DataFrame, length: int) -> DataFrame:
                 own, hashes = np.asarray(batch.column(0))[row + doc], hashes.view(np.int64)
                 order = np.lexsort([own, hashes])
                 new = np.append(True, (np.diff(own[order]) != 0) | (np.diff(hashes[order]) != 0))[:len(own)]
-                once = np.sort(order[new])
-                yield pa.RecordBatch.from_pydict({"anchor": hashes[once], "text_hash": own[once]})
+                first = np.flatnonzero(new)
+                once = order[first]
+                yield pa.RecordBatch.from_pydict({"anchor": hashes[once], "text_hash": own[once], "n": np.diff(np.append(first, len(own)))})
 
     same = Window.partitionBy("anchor")
-    found = keyed.select("text_hash", "text").mapInArrow(find, "anchor long, text_hash long")
-    return (found.withColumn("shared", F.min("text_hash").over(same) != F.max("text_hash").over(same)).where("shared")
-            .groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors")))
+    found = keyed.select("text_hash", "text").mapInArrow(find, "anchor long, text_hash long, n long")
+    few = F.col("all") <= COMMON
+    return (found.withColumns({"shared": F.min("text_hash").over(same) != F.max("text_hash").over(same), "all": F.sum("n").over(same)}).where("shared")
+            .groupBy("text_hash").agg(F.collect_set(F.when(few, F.col("anchor"))).alias("anchors"), F.collect_set(F.when(~few, F.col("anchor"))).alias("common")))
+
+
+def _common_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """Where strings around common anchors start that a smaller document has
+    too, from (doc, text_hash, text, common)."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, hashes = (np.asarray(batch.column(i)) for i in (0, 1))
+            for row, part in text_slices(text_column(batch), SLICE):
+                raw, offsets = text_bytes(part)
+                anchor, at, doc, nearest, farthest = anchors(raw, offsets, length)
+                some = np.flatnonzero(np.isin(anchor, np.asarray(batch.column(3).slice(row, len(part)).flatten()).view(np.uint64)))
+                sizes = (farthest - nearest + 1)[some]
+                own = np.repeat(some, sizes)
+                starts = at[own] - farthest[own] + np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                for first in range(0, len(own), SPELLED):
+                    start, owner = starts[first:first + SPELLED], doc[own[first:first + SPELLED]]
+                    ends = np.arange(len(start) + 1, dtype=np.int32) * np.int32(length)
+                    strings = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(raw[start[:, None] + np.arange(length)])])
+                    yield pa.RecordBatch.from_pydict({"doc": ids[row + owner], "text_hash": hashes[row + owner], "first": start - offsets[owner], "string": strings})
+
+    strings = texts.mapInArrow(spell, "doc long, text_hash long, first long, string binary")
+    # Staged, so that Spark can split the join at strings that most texts have.
+    least = staged(strings.groupBy("string").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("most > least").drop("most"), "strings")
+    return strings.join(least, "string").where("doc > least").select("doc", "text_hash", "first", F.col("first").alias("last"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -229,7 +262,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     firsts = sizes.where(F.col("n_bytes") >= length).groupBy("text_hash", "n_bytes").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
     copies = (sizes.join(firsts.where("most > least"), ["text_hash", "n_bytes"]).where("doc > least")
               .select("doc", "text_hash", F.lit(0).cast("long").alias("first"), (F.col("n_bytes") - length).cast("long").alias("last")))
-    wanted = staged(_shared_anchors(keyed, length).join(firsts, "text_hash").select(F.col("least").alias("doc"), "text_hash", "anchors"), "anchors")
+    wanted = staged(_shared_anchors(keyed, length).join(firsts, "text_hash").select(F.col("least").alias("doc"), "text_hash", "anchors", "common"), "anchors")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,6 +305,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # Both joins deal the texts out by the same key, so Spark moves them once.
     runs = keyed.join(wanted, ["doc", "text_hash"]).select("doc", "text_hash", "text", "anchors").mapInArrow(sort, RUN)
     repeats = runs.groupBy("span").applyInPandas(lambda rows: _repeats(rows, length), "doc long, text_hash long, first long, last long")
+    common = wanted.where(F.size("common") > 0)
+    if not common.isEmpty():
+        repeats = repeats.union(_common_repeats(keyed.join(common, ["doc", "text_hash"]).select("doc", "text_hash", "text", "common"), length))
     places = repeats.union(copies).groupBy("doc", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("places"))
     return (keyed.join(places, ["doc", "text_hash"], "left").select("doc", "text", "places")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"))

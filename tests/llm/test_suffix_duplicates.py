@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -68,12 +69,32 @@ def test_same_as_a_table_of_all_strings(spark, monkeypatch):
     texts = [None, "", "short", "x" * 120, "x" * 90, *("".join(rng.choice(parts) for _ in range(rng.randint(1, 6))) for _ in range(60))]
     rows = [(i * 7 % 65, t) for i, t in enumerate(texts)] + [(None, texts[9]), (3, texts[9]), (3, texts[9])]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, place string").repartition(4)
-    for size, buffered in ((4 << 20, 100_000), (1000, 1)):
+    for size, buffered, common in ((4 << 20, 100_000, 200_000), (1000, 1, 200_000), (1000, 1, 3)):
+        monkeypatch.setattr(suffix_duplicates, "COMMON", common)
         monkeypatch.setattr(suffix_duplicates, "RANGE_BYTES", size)
         monkeypatch.setattr(suffix_duplicates, "BUFFERED", buffered)
         got = remove_repeats(docs).drop("kept").collect()
         assert sorted(map(tuple, got), key=repr) == brute(rows, 50)
 
 
+def test_common_anchors_are_not_merged_in_a_task(spark, monkeypatch):
+    rng = random.Random(8)
+    word = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = word(130)
+    rows = [(i, word(rng.randint(0, 60)) + passage + word(rng.randint(0, 60))) for i in range(50)]  # made-up texts around one passage
+    rows += [(50 + i, rows[i][1][:40] + word(30)) for i in range(5)]
+    whole = suffix_duplicates._repeats
+
+    def bounded(part, length):
+        runs = [Run(shared, rests, 2 * length - suffix_duplicates.ANCHOR) for shared, rests in zip(part["shared"], part["rests"])]
+        assert max(Counter(run.now[:suffix_duplicates.ANCHOR] for run, _ in merged(runs)).values()) <= 20
+        return whole(part, length)
+
+    monkeypatch.setattr(suffix_duplicates, "COMMON", 20, raising=False)
+    monkeypatch.setattr(suffix_duplicates, "_repeats", bounded)
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).drop("kept").collect()
+    assert sorted(map(tuple, got), key=repr) == brute(rows, 50)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
