@@ -47,8 +47,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place all documents in training sequences of 4,096 tokens."""
-    return pack_documents(docs, tokenizer_path(), END_ID)
+    """Place all documents, as token ids, in training sequences of 4,096 tokens."""
+    return pack_documents(docs, tokenizer_path(), END_ID, with_ids=True)
 
 
 STAGES = [

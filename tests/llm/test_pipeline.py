@@ -32,6 +32,7 @@ def test_stages_decide_and_keep_columns(spark):
     filled = defaultdict(int)
     for r in docs.collect():
         filled[r.sequence_id] += r.length
+        assert len(r.ids) == r.length
     assert {r.doc_id for r in docs.collect()} == set(masked) and max(filled.values()) <= 4096
 
 
