@@ -35,33 +35,32 @@ def units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def learn_rotation(sample: np.ndarray, size: int, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and projection of unit vectors of ``size`` values whose signs are the code.
+def learn_rotation(sample: np.ndarray, size: int, rounds: int = 50) -> np.ndarray:
+    """Projection of unit vectors of ``size`` values whose signs are the code.
 
     Alternates the nearest codes with the best rotation towards them.  Further
-    bits than the vectors have values, or all of them if the sample is small,
-    are random projections.
+    bits than the sample has dimensions are random projections.  Vectors are
+    not centred: where all are near each other, signs around their centre would
+    tell apart what is nearly equal.
     """
     rng = np.random.default_rng(size)
-    bits = min(size, BITS) if len(sample) >= 4 * BITS else 0
-    centre = sample.mean(0) if bits else np.zeros(size)
+    _, scale, axes = np.linalg.svd(np.linalg.qr(sample, mode="r"), full_matrices=False)
+    bits = min(BITS, int((scale > 1e-9 * scale.max(initial=0)).sum()))
     parts = [rng.normal(size=(size, BITS - bits))]
     if bits:
-        _, axes = np.linalg.eigh(np.cov((sample - centre).T).reshape(size, size))
-        axes = axes[:, ::-1][:, :bits]
-        flat = (sample - centre) @ axes
+        axes = axes[:bits].T
+        flat = sample @ axes
         rotation = np.linalg.qr(rng.normal(size=(bits, bits)))[0]
         for _ in range(rounds):
             u, _, v = np.linalg.svd(np.where(flat @ rotation > 0, 1.0, -1.0).T @ flat)
             rotation = (u @ v).T
         parts.insert(0, axes @ rotation)
-    return centre, np.concatenate(parts, axis=1)
+    return np.concatenate(parts, axis=1)
 
 
-def codes(vectors: np.ndarray, rotation: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def codes(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
     """The parts of each vector's code."""
-    centre, projection = rotation
-    return np.packbits((vectors - centre) @ projection > 0, axis=1).view(np.uint16)
+    return np.packbits(vectors @ rotation > 0, axis=1).view(np.uint16)
 
 
 def _groups(link: np.ndarray) -> np.ndarray:
@@ -121,7 +120,7 @@ def linked_embeddings(rows: DataFrame, similarity: float = SIMILARITY) -> DataFr
             starts, code = np.cumsum(sizes) - sizes, np.zeros((len(sizes), TABLES), np.int32)
             for size in set(sizes.tolist()):
                 own = np.flatnonzero(sizes == size)
-                rotation = rotations.get(size) or learn_rotation(np.zeros((0, size)), size)
+                rotation = rotations[size] if size in rotations else learn_rotation(np.zeros((0, size)), size)
                 code[own] = codes(units(flat[starts[own][:, None] + np.arange(size)]), rotation)
             code = pa.ListArray.from_arrays(pa.array(np.arange(0, code.size + 1, TABLES, dtype=np.int32)), pa.array(code.ravel()))
             yield pa.RecordBatch.from_arrays([*batch.columns, code], [*batch.schema.names, "code"])

@@ -3,7 +3,7 @@ import pytest
 from conftest import data_dir
 
 from gamelake.llm import embedding_duplicates
-from gamelake.llm.embedding_duplicates import linked_embeddings
+from gamelake.llm.embedding_duplicates import codes, learn_rotation, linked_embeddings, units
 
 
 def brute(rows):
@@ -36,6 +36,21 @@ def test_same_as_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+@pytest.mark.parametrize("count", [0, 1, 5, 130])
+def test_rotation_is_learned_on_small_samples(count):
+    sample = np.random.default_rng(2).normal(size=(count, 16))
+    rotation = learn_rotation(units(sample) if count else sample, 16)
+    learned = rotation[:, :min(count, 16)]
+    assert rotation.shape == (16, 128) and np.allclose(learned.T @ learned, np.eye(learned.shape[1]))
+
+
+def test_vectors_all_near_each_other_share_parts():
+    rng = np.random.default_rng(3)
+    near = units(rng.normal(size=200) + 0.05 * rng.normal(size=(300, 200)))
+    code = codes(near, learn_rotation(near, 200))
+    assert (code[:, None] == code[None]).any(2).mean() > 0.99
+
+
 def test_recall_on_a_table(spark):
     table = spark.read.parquet(f"{data_dir('sf0.01')}/embeddings.parquet")
     want = brute([tuple(r) for r in table.select("vec_id", "embedding", "label").orderBy("vec_id").collect()])
