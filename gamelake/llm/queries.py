@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamelake.llm.bpe import decode_texts, encode_texts
 from gamelake.llm.decontamination import find_benchmark_text
 from gamelake.llm.embedding_duplicates import linked_embeddings
 from gamelake.llm.language import held_out, identify, train
@@ -90,3 +91,10 @@ def near_equal_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages of 50 bytes or more that an earlier document has."""
     return remove_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def decoded_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents, decode the ids again and give digests of both."""
+    encoded = encode_texts(table(spark, folder, "documents"), tokenizer_path())
+    return decode_texts(encoded, tokenizer_path()).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
