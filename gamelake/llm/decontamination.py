@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gamelake.llm.fm_index import FMIndex
 from gamelake.llm.storage import staged
@@ -139,8 +140,7 @@ def _scan(docs: DataFrame, windows: Windows, text: str | None) -> DataFrame:
                         pa.array(flat.ravel().astype(np.int32)))}
                 yield pa.RecordBatch.from_pydict(columns)
 
-    schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept)
-    return docs.mapInArrow(scan, f"{schema}, {FOUND}")
+    return docs.mapInArrow(scan, StructType([*kept, *StructType.fromDDL(FOUND).fields]))
 
 
 def cut_bytes(texts: pa.StringArray, first: np.ndarray, last: np.ndarray) -> pa.StringArray:

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gamelake.llm.tokens import text_column, text_slices
 
@@ -240,8 +241,7 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
                     "rejected": pa.array(~known | far)}
                 yield pa.RecordBatch.from_pydict(columns)
 
-    own = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(predict, f"{own}, {added}")
+    return docs.mapInArrow(predict, StructType(docs.schema.fields + StructType.fromDDL(added).fields))
 
 
 def held_out() -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gamelake.llm.graph import components
 from gamelake.llm.shingles import BASE, label_occurrences, mix, shingle_hashes
-from gamelake.llm.storage import staged
+from gamelake.llm.storage import packed, staged, unpacked
 from gamelake.llm.tokens import text_column, text_slices
 from gamelake.llm.words import find_words
 
@@ -250,8 +250,8 @@ def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     found = staged(near_duplicates(docs, similarity).where("kept").select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), "copies"), "kept")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = docs.withColumn("_hash", F.xxhash64(text))
+    keyed = packed(docs, "doc_id", "text").withColumn("_hash", F.xxhash64(text))
     kept = keyed.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text")), "left_semi")
     if not found.where("copies > 1").isEmpty():
         kept = kept.dropDuplicates(["doc_id", "_hash"])
-    return kept.select(*docs.columns)
+    return unpacked(kept, docs.columns)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamelake.llm.storage import packed, unpacked
+
 SCOPE = 500
 MASK = "<secret>"
 
@@ -83,11 +85,11 @@ def redact_secrets(docs: DataFrame, mask: str = MASK, scope: int = SCOPE) -> Dat
     found = (find_secrets(docs, scope).where(F.size("spans") > 0)
              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")))
     text = F.coalesce(F.col("text"), F.lit(""))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
+    joined = packed(docs, "doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
     # What lies between the secrets: from the furthest end so far to the next start.
     ends = lambda i: F.greatest(F.lit(0), F.array_max(F.transform(F.slice("_spans", 1, i), lambda s: s["end"])))
     between = F.transform("_spans", lambda s, i: F.when(s["start"] >= ends(i), F.concat(
         F.substring(F.col("text"), (ends(i) + 1).cast("int"), (s["start"] - ends(i)).cast("int")), F.lit(mask))).otherwise(""))
     rest = F.substring(F.col("text"), (ends(F.size("_spans")) + 1).cast("int"), F.length("text"))
     clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(between, ""), rest))
-    return joined.withColumn("text", clean).select(*docs.columns)
+    return unpacked(joined, docs.columns, text=clean)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamelake.llm.storage import numbered, staged
+from gamelake.llm.storage import numbered, packed, staged, unpacked
 
 GROUPS_PER_TASK = 50_000
 
@@ -107,5 +107,6 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
 def write_shards(docs: DataFrame, path: str, shards: int = 8) -> None:
     """Write the documents, all columns kept, to a folder ``shard=N`` per shard."""
     placed = assign_shards(docs, shards).select("group_id", "shard").distinct()
-    (with_group(docs.drop("shard")).join(placed, "group_id").drop("group_id")
+    rows = with_group(packed(docs.drop("shard"), "text")).join(placed, "group_id")
+    (unpacked(rows, [c for c in docs.columns if c != "shard"] + ["shard"], shard=F.col("shard"))
      .write.mode("errorifexists").partitionBy("shard").parquet(path))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 from gamelake.llm.words import Words
@@ -19,15 +17,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=2)
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # of the last size asked for
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse modulo 2**64."""
+    if size in _POWERS:
+        return _POWERS[size]
     both = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
         steps = np.full(size, base, np.uint64)
         steps[0] = 1
         both.append(np.cumprod(steps, dtype=np.uint64))
-    return both[0], both[1]
+    _POWERS.clear()
+    _POWERS[size] = both[0], both[1]
+    return _POWERS[size]
 
 
 def word_hashes(words: Words) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamelake.session import work_dir
@@ -31,6 +31,23 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def packed(docs: DataFrame, *keys: str) -> DataFrame:
+    """The given columns, and all others within one struct ``rest``, so that
+    none of them clashes with what an operator adds."""
+    others = [F.col(_quoted(c)) for c in docs.columns if c not in keys]
+    return docs.select(*keys, F.struct(*others or [F.lit(None).alias("none")]).alias("rest"))
+
+
+def unpacked(docs: DataFrame, columns: list[str], **new: Column) -> DataFrame:
+    """Columns of documents that ``packed`` took apart, in order; ``new`` ones replace their namesakes."""
+    inside = docs.schema["rest"].dataType.names
+    return docs.select(*(new[c].alias(c) if c in new else F.col(f"rest.{_quoted(c)}") if c in inside else F.col(c) for c in columns))
+
+
 def numbered(df: DataFrame, key: str, name: str) -> DataFrame:
     """Number the rows of every ``key`` from 0 without gaps.
 

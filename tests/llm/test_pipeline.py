@@ -1,8 +1,10 @@
 from collections import defaultdict
 
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gamelake.llm.sharding import write_shards
 from gamelake.llm.storage import staged
 
 
@@ -38,3 +40,21 @@ def test_stages_decide_and_keep_columns(spark):
 
 def test_run_on_rows_with_nulls_and_repeats(spark):
     assert corpus_pipeline.run(spark, data_dir("odd")).count() > 0
+
+
+def test_no_column_or_document_is_lost(spark, tmp_path):
+    """Made-up documents without languages, with columns named as the stages name theirs."""
+    texts = ["The first text says little about trees.", "Another one speaks of rivers, and of ships on them.", None, ""]
+    rows = [(i, t, None, "own", 5, ["a"], 6, "x", 7, (8,), True) for i, t in enumerate(texts)]
+    schema = ("doc_id long, text string, lang string, score string, n_words int, items array<string>, _id int, _hash string, "
+              "group_id int, header struct<`content-type`: int>, rejected boolean")
+    docs = start = spark.createDataFrame(rows, schema)
+    spark.createDataFrame([("1", "No such words anywhere at all here.")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    labelled = start.withColumn("lang", F.lit("en"))
+    assert corpus_pipeline.keep_known_languages(spark, labelled, "").drop("lang").subtract(start.drop("lang")).isEmpty()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = staged(stage(spark, docs, str(tmp_path)), "stage")
+        assert sorted(docs.collect()) == sorted(rows) and docs.schema == start.schema, name
+        assert stage(spark, start.limit(0), str(tmp_path)).isEmpty()
+    write_shards(docs, str(tmp_path / "shards"), 2)
+    assert sorted(tuple(r)[:-1] for r in spark.read.parquet(str(tmp_path / "shards")).collect()) == sorted(rows)
