@@ -25,8 +25,17 @@ DEFAULT_ROWS_PER_BUCKET = 1 << 20
 def bucket_width(rows: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
     """A bucket width in ``order`` units giving about ``rows_per_bucket`` rows
     per bucket of the whole table, if ``order`` is spread evenly."""
+    return split_width(rows, order, rows_per_bucket, always=True)
+
+
+def split_width(rows: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                always: bool = False) -> int | None:
+    """The bucket width, or None where all rows fit in one bucket, so that no
+    key needs splitting (unless a width is wanted ``always``)."""
     stats = rows.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats.n == 0 or stats.lo is None:
+    if stats.n <= rows_per_bucket and not always:
+        return None
+    if stats.lo is None:
         return 1
     span = int(stats.hi) - int(stats.lo) + 1
     buckets = max(1, -(-stats.n // rows_per_bucket))
@@ -37,6 +46,23 @@ def _bucket(order: str, width: int) -> Column:
     return F.floor(F.col(order) / F.lit(width)).cast("bigint")
 
 
+def running(rows: DataFrame, keys: list[str], order: str, values: dict[str, Column], width: int,
+            aggregate=F.sum) -> DataFrame:
+    """Adds each of ``values`` summed (or otherwise aggregated by ``F.max`` or
+    ``F.min``) over the rows of the same keys with a smaller ``order``; NULL
+    where there is none."""
+    b = rows.withColumns({**values, "_b": _bucket(order, width)})
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = b.groupBy(*keys, "_b").agg(*[aggregate(v).alias(v) for v in values])
+    carried = summary.select(*keys, "_b", *[aggregate(v).over(earlier).alias(f"_carry{v}") for v in values])
+    joined = b.withColumns({v: aggregate(v).over(in_bucket) for v in values}).join(carried, [*keys, "_b"], "left")
+    # aggregate() of the two parts; greatest() and least() pass over NULL by themselves.
+    both = {F.max: F.greatest, F.min: F.least}.get(
+        aggregate, lambda a, b: F.coalesce(F.col(a) + F.col(b), a, b))
+    return joined.withColumns({v: both(v, f"_carry{v}") for v in values}).drop("_b", *[f"_carry{v}" for v in values])
+
+
 def last_before(rows: DataFrame, keys: list[str], order: str, value: str, out: str,
                 width: int | None = None) -> DataFrame:
     """Adds ``out``: the last non-null ``value`` among rows of the same keys

@@ -18,6 +18,14 @@ Two rule sets exist:
     balance to ``a``; an accepted spend sets it to ``a - b``.
 
 Refused spends change nothing.
+
+One task can fold a player's history only so fast.  Over many rows, the
+intended rules are therefore applied in parallel first: prefix sums and maxima
+over buckets of a history give a balance that the player has at least, and a
+spend within it is accepted for certain.  Only the other spends are folded, with
+the net sums between them, and one more prefix sum gives every balance.  A
+rich player's history then leaves next to nothing to fold; a player who keeps
+asking for more than they have leaves those spends, as narrow rows.
 """
 
 from __future__ import annotations
@@ -28,6 +36,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamelake.operators import sequence
+from gamelake.session import work_dir
+
 SEMANTICS = ("intended", "literal")
 
 LEDGER_SCHEMA = ("seq BIGINT, ts TIMESTAMP, user_name STRING, action STRING, amount BIGINT, "
@@ -39,7 +50,7 @@ OPENING = "opening_balance"
 _OPENING_SEQ = -(2 ** 63)
 
 
-def _bigint(balance: int) -> int | None:
+def as_bigint(balance: int) -> int | None:
     """A balance as the ledger shows it: NULL beyond 64 bits, though the fold goes on with it."""
     return balance if -2 ** 63 <= balance < 2 ** 63 else None
 
@@ -68,7 +79,7 @@ def _fold_partition(semantics: str):
                     user, has, bal = u, False, 0
                 a = amounts[i]
                 act = actions[i]
-                before[i] = _bigint(bal) if has else None
+                before[i] = as_bigint(bal) if has else None
                 if act == OPENING:
                     has, bal = True, int(a)
                 elif act == "earn_money":
@@ -89,7 +100,7 @@ def _fold_partition(semantics: str):
                         accepted[i] = False
                     else:
                         bal = a - bal if literal else bal - a
-                after[i] = _bigint(bal) if has else None
+                after[i] = as_bigint(bal) if has else None
             out = pd.DataFrame({
                 "seq": pdf["seq"].to_numpy(),
                 "ts": pdf["ts"],
@@ -116,8 +127,55 @@ def _fold_partition(semantics: str):
     return fold
 
 
+def _decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold the spends that the bounds left open; ``settled`` is the sum of all certain changes before them."""
+    user, spent = None, 0
+    for pdf in batches:
+        accepted = []
+        for name, settled, amount in zip(pdf["user_name"].tolist(), pdf["settled"].tolist(), pdf["amount"].tolist()):
+            if name != user:
+                user, spent = name, 0
+            accepted.append(int(settled or 0) - spent >= amount)
+            spent += amount * accepted[-1]
+        yield pdf.drop(columns="settled").assign(accepted=accepted)
+
+
+def _split_ledger(money: DataFrame, width: int) -> DataFrame:
+    """The ledger under the intended rules, a player's history spread over buckets of ``seq``."""
+    keys, zero = ["user_name"], F.lit(0).cast("decimal(38,0)")
+    amount = F.col("amount").cast("decimal(20,0)")  # sums may leave 64 bits
+    added = F.col("action") != "spend_money"
+    # Before a row the balance is at least ``net``, as if every spend so far had been accepted; at
+    # least ``debt``, the sum of negative earns alone; and at least what either bound was at an
+    # earlier row less the spends since.
+    bounds = sequence.running(money, keys, "seq", {
+        "net": F.when(added, amount).otherwise(-F.greatest(amount, zero)), "debt": F.when(added, F.least(amount, zero)).otherwise(zero),
+        "opened": F.when(added | (F.col("amount") <= 0), 1).otherwise(0)}, width)
+    bounds = bounds.withColumns({c: F.coalesce(c, F.lit(0)).cast("decimal(38,0)") for c in ("net", "debt")}).withColumn("lead", F.col("debt") - F.col("net"))
+    bounds = sequence.running(bounds, keys, "seq", {"peak": F.col("lead")}, width, F.max)
+    least = F.col("net") + F.greatest("peak", "lead", zero)
+    path = work_dir(money.sparkSession, "wallet-bounds")
+    (bounds.select("seq", "ts", *keys, "action", "amount", (F.coalesce("opened", F.lit(0)) > 0).alias("has"), (added | (amount <= least)).alias("certain"))
+     .write.mode("errorifexists").parquet(path))
+    rows = money.sparkSession.read.parquet(path)
+
+    change = F.when(added, amount).otherwise(-amount)
+    settled = sequence.running(rows, keys, "seq", {"settled": F.when(F.col("certain"), change).otherwise(zero)}, width).where("not certain")
+    columns = "seq BIGINT, ts TIMESTAMP, user_name STRING, action STRING, amount BIGINT, has BOOLEAN, accepted BOOLEAN"
+    decided = (settled.select("seq", "ts", *keys, "action", "amount", "has", F.col("settled").cast("string"))
+               .repartition("user_name").sortWithinPartitions("user_name", "seq").mapInPandas(_decide, columns))
+    every = rows.where("certain").drop("certain").withColumn("accepted", F.lit(True)).unionByName(decided)
+    every = sequence.running(every, keys, "seq", {"before": F.when(F.col("accepted"), change).otherwise(zero)}, width)
+    every = sequence.neighbour(every, keys, "seq", [], "next_", "next", width)
+    before = F.coalesce("before", zero)
+    after = before + F.when(F.col("accepted"), change).otherwise(zero)
+    return every.select("seq", "ts", "user_name", "action", "amount", F.when(F.col("has"), before.try_cast("bigint")).alias("balance_before"),
+                        F.when(F.col("has") | F.col("accepted"), after.try_cast("bigint")).alias("balance_after"), "accepted",
+                        F.col("next_seq").isNull().alias("last_for_user"))
+
+
 def wallet_ledger(actions: DataFrame, semantics: str = "intended",
-                  opening: DataFrame | None = None) -> DataFrame:
+                  opening: DataFrame | None = None, width: int | None = None) -> DataFrame:
     """Every earn and spend with the balance before and after it.
 
     ``actions``: accepted actions (seq, ts, action, user_name, amount), one
@@ -126,6 +184,11 @@ def wallet_ledger(actions: DataFrame, semantics: str = "intended",
     ``opening_balance`` so callers can read balances of players without
     money actions, and are dropped by the public queries.
 
+    With ``width`` (see :func:`sequence.split_width`), the intended rules are
+    applied to buckets of so many ``seq`` values in parallel.  The literal
+    rules, whose accepted spends turn the balance over, know no such bounds
+    and are always folded whole.
+
     Columns: seq, ts, user_name, action, amount, balance_before,
     balance_after, accepted, last_for_user (the player's final row).
     """
@@ -137,6 +200,8 @@ def wallet_ledger(actions: DataFrame, semantics: str = "intended",
         money = money.unionByName(opening.filter(F.col("money").isNotNull()).select(
             F.lit(_OPENING_SEQ).cast("bigint").alias("seq"), F.lit(None).cast("timestamp").alias("ts"),
             "user_name", F.lit(OPENING).alias("action"), F.col("money").cast("bigint").alias("amount")))
+    if width and semantics == "intended":
+        return _split_ledger(money, width)
     ordered = money.repartition("user_name").sortWithinPartitions("user_name", "seq")
     return ordered.mapInPandas(_fold_partition(semantics), LEDGER_SCHEMA)
 

@@ -78,8 +78,15 @@ def wallet_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     return wallet.wallet_credit(actions(spark, data_dir))
 
 
+def _split_width(spark: SparkSession, data_dir: str) -> int | None:
+    """How to split players' histories, from one cheap pass over the raw seq
+    column; None where all requests fit one task."""
+    return sequence.split_width(read_requests(spark, data_dir).select("seq"), "seq")
+
+
 def _ledger(spark: SparkSession, data_dir: str, semantics: str = "intended") -> DataFrame:
-    return wallet.wallet_ledger(actions(spark, data_dir), semantics)
+    width = _split_width(spark, data_dir) if semantics == "intended" else None
+    return wallet.wallet_ledger(actions(spark, data_dir), semantics, width=width)
 
 
 def wallet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +151,7 @@ def user_current_guild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory, current guild and money of every player."""
-    return state.user_status(actions(spark, data_dir, shared=True))
+    return state.user_status(actions(spark, data_dir, shared=True), width=_split_width(spark, data_dir))
 
 
 def user_status_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,12 +168,13 @@ def user_status_lookup(spark: SparkSession, data_dir: str, names: list[str] | No
         wanted = spark.createDataFrame([(n,) for n in names], "user_name STRING")
     wanted = wanted.distinct()
     # Only the listed players' actions reach the aggregates and the wallet fold.
-    return state.status_lookup(state.user_status(acts.join(wanted, "user_name", "left_semi")), wanted)
+    return state.status_lookup(state.user_status(acts.join(wanted, "user_name", "left_semi"), width=_split_width(spark, data_dir)), wanted)
 
 
 def status_read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status read answered with the state at that moment."""
-    return state.status_read_responses(actions(spark, data_dir))
+    width = _split_width(spark, data_dir)
+    return state.status_read_responses(actions(spark, data_dir, shared=bool(width)), width)
 
 
 def top_inventory_holders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -214,7 +222,7 @@ def action_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     The two halves are unioned, so no join on seq is needed.
     """
     acts = actions(spark, data_dir, shared=True)
-    ledger = wallet.ledger_rows(wallet.wallet_ledger(acts))
+    ledger = wallet.ledger_rows(wallet.wallet_ledger(acts, width=_split_width(spark, data_dir)))
     other = acts.filter(F.col("action").isin("default", "purchase_sword", "join_guild", "leave_guild"))
     return other.select("seq", messages.plain_message().alias("message")).unionByName(
         ledger.select("seq", messages.money_message().alias("message")))
