@@ -74,6 +74,7 @@ GUILD = EventFamily("guild_events", T.StructType([T.StructField("guild_name", T.
                     ("join_guild", "leave_guild"))
 MONEY = EventFamily("money_events", T.StructType([T.StructField("amount", T.IntegerType())]),
                     ("earn_money", "spend_money"))
+MONEY_64 = EventFamily("money_events", T.StructType([T.StructField("amount", T.LongType())]), MONEY.event_types)
 BUILTIN_FAMILIES = (SWORD, GUILD, MONEY)
 
 # Columns of the combined routed output (every family's columns, NULL where a

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.functions import messages
-from gamelake.operators import approx, reports, requests as rq, sequence, state, wallet
+from gamelake.operators import approx, recommend, reports, requests as rq, sequence, state, wallet
 from gamelake.session import apply_json_settings
 from gamelake.sources.tables import read_requests
 
@@ -236,3 +236,8 @@ def player_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800)
 def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many players of each starting day come back on later days."""
     return reports.player_retention(actions(spark, data_dir))
+
+
+def sword_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Swords for each player, judging by what players with the same swords bought."""
+    return recommend.sword_recommendations(actions(spark, data_dir), k)

@@ -20,10 +20,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.operators import requests as rq, routing, state
+from gamelake.operators import erasure, kv_store, requests as rq, routing, sequence, state
 from gamelake.session import apply_json_settings, work_dir
 from gamelake.sources.tables import read_event_log, read_requests
 
@@ -187,14 +187,16 @@ def write_merged_store(spark: SparkSession, kv: DataFrame, requests: DataFrame,
     player's old keys and roster memberships) and ``store`` (the whole new
     store, other services' keys unchanged), besides ``status``, the new state
     as a row per player."""
-    from gamelake.operators import kv_store
-
     apply_json_settings(spark)
     actions_path = os.path.join(out_dir, "_actions")
     rq.validated_actions(requests).write.mode("errorifexists").parquet(actions_path)
-    actions = spark.read.parquet(actions_path)
+    return _write_store(kv, spark.read.parquet(actions_path), out_dir)
+
+
+def _write_store(kv: DataFrame, actions: DataFrame, out_dir: str) -> dict[str, str]:
+    spark = kv.sparkSession
     status = os.path.join(out_dir, "status")
-    kv_store.merge_state(kv, actions).write.mode("errorifexists").parquet(status)
+    kv_store.merge_state(kv, actions, sequence.split_width(actions, "seq")).write.mode("errorifexists").parquet(status)
     merged = spark.read.parquet(status)
     changed = kv_store.changed_users(actions)
     upserts = os.path.join(out_dir, "upserts")
@@ -202,3 +204,53 @@ def write_merged_store(spark: SparkSession, kv: DataFrame, requests: DataFrame,
     store = os.path.join(out_dir, "store")
     kv_store.upsert_store(kv, actions, merged).write.mode("errorifexists").parquet(store)
     return {"upserts": upserts, "store": store, "status": status}
+
+
+def restore_store(spark: SparkSession, kv: DataFrame, log: DataFrame, out_dir: str) -> dict[str, str]:
+    """Recover a lost store from its last dump and the event topic.
+
+    Events apply in one order across all partitions: by timestamp, then
+    position.  Writes what :func:`write_merged_store` does, and ``set_aside``:
+    records that are no events, or lack a field that the state needs."""
+    apply_json_settings(spark)
+    staging = os.path.join(out_dir, "_records")
+    routed = routing.route_records(log, (routing.SWORD, routing.GUILD, routing.MONEY_64), keep=("value",))
+    lacking = F.col("user_name").isNull() | F.coalesce("sword_name", "guild_name", F.col("amount").cast("string")).isNull()
+    aside = F.coalesce("reason", F.when((F.col("outcome") != "unrouted") & lacking, "missing_field"))
+    order = ["timestamp", *routing.POSITION]
+    # Ranges of the order lie in consecutive partitions, so the row id numbers all events in order.
+    (routed.withColumn("reason", aside).filter("outcome != 'unrouted'")
+     .select(*order, "reason", "event_type", "user_name", "sword_name", "guild_name", "amount", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+     .distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("seq", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(staging))
+    records = spark.read.parquet(staging)
+    set_aside = os.path.join(out_dir, "set_aside")
+    records.filter("reason is not null").select(*routing.POSITION, "timestamp", "reason", "value").write.mode("errorifexists").parquet(set_aside)
+    actions = records.filter("reason is null").select("seq", F.col("timestamp").alias("ts"), F.col("event_type").alias("action"),
+                                                      "user_name", "sword_name", "guild_name", "amount")
+    return _write_store(kv, actions, out_dir) | {"set_aside": set_aside}
+
+
+def erase_players(spark: SparkSession, data_dir: str, out_dir: str, names: list[str]) -> DataFrame:
+    """Write every raw table without the rows that name a listed player, and
+    count in the same pass: source, user_name, removed, remaining.
+
+    ``review/<table>`` lists the remaining rows whose text is no JSON object,
+    as it may name a player in a way that only a person can see.  Each name is
+    a counter of the pass, so hand over very long lists in parts."""
+    apply_json_settings(spark)
+    names = list(dict.fromkeys(names))
+    report = []
+    for source, find in erasure.SOURCES.items():
+        named = find(spark.read.parquet(os.path.join(data_dir, f"{source}.parquet")))
+        listed = F.exists("_names", lambda n: F.coalesce(n.isin(*names), F.lit(False)))
+        counters = [F.count_if(F.coalesce(F.array_contains("_names", n), F.lit(False))).alias(f"removed_{i}") for i, n in enumerate(names)]
+        counts = Observation(f"erased-{source}")
+        path = os.path.join(out_dir, source)
+        kept = named.withColumn("_listed", listed).observe(counts, F.count_if(~F.col("_listed")).alias("remaining"), *counters).filter("not _listed")
+        kept.drop("_names", "_listed", "_readable").write.mode("errorifexists").parquet(path)
+        if find is not erasure.named_in_store:
+            (find(spark.read.parquet(path)).filter("not _readable").drop("_names", "_readable")
+             .write.mode("errorifexists").parquet(os.path.join(out_dir, "review", source)))
+        report += [(source, n, counts.get[f"removed_{i}"], counts.get["remaining"]) for i, n in enumerate(names)]
+    return spark.createDataFrame(report, "source STRING, user_name STRING, removed BIGINT, remaining BIGINT")
