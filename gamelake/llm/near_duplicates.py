@@ -10,15 +10,15 @@ that share two or three sketches in a row form finer groups with leaders of
 their own.  This links most near-copies.  Where a group still spans several
 classes, each text is then compared with all those of other classes, in blocks
 of bounded size, so a text that is close to any other of its group is linked.
-A comparison aligns the runs of both texts: only runs at most a band apart can
+A comparison aligns the words of both texts: only words at most a band apart can
 be part of an alignment that is good enough.
 """
 
 from __future__ import annotations
 
 import struct
-from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,14 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamelake.llm.graph import components
-from gamelake.llm.shingles import BASE, label_occurrences, mix, shingle_hashes
+from gamelake.llm.shingles import BASE, SIZE, label_occurrences, mix, shingle_hashes, word_hashes
 from gamelake.llm.storage import packed, staged, unpacked
 from gamelake.llm.tokens import text_column, text_slices
 from gamelake.llm.words import find_words
 
 SKETCHES = 12
 RUNS = 3           # runs of words in a sketch
-SIMILARITY = 0.8   # common runs in order, to all different runs of both texts
+SIMILARITY = 0.8   # common words in order, to all different words of both texts
+SHARED = 0.5       # and common runs of words, to all different runs, at least
 SLICE = 1 << 20
 BLOCK = 500             # texts of a group compared with as many others at once
 BLOCK_RUNS = 1 << 19    # runs of words in these, about
@@ -64,29 +65,78 @@ def sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def alignment(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> float:
-    """Share of common runs in an alignment of two texts; 0 if it is under ``similarity``.
+class Texts(NamedTuple):
+    """Hashes of the words of some texts and of their runs of five words."""
 
-    All runs of a text are different, so the longest common subsequence is the
-    longest increasing one among the places where ``b`` has the runs of ``a``.
+    words: np.ndarray
+    word_offsets: np.ndarray
+    runs: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.StringArray) -> Texts:
+        found = find_words(texts)
+        runs, offsets = shingle_hashes(found)
+        return cls(word_hashes(found), found.docs, label_occurrences(runs, offsets), offsets)
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        return self.words[self.word_offsets[i]:self.word_offsets[i + 1]], self.runs[self.offsets[i]:self.offsets[i + 1]]
+
+
+def _least(total: np.ndarray | int, share: float) -> np.ndarray | float:
+    """How much two texts of a total size must have in common to reach a share of all that differs or is common."""
+    return share * total / (1 + share) - 1e-6
+
+
+def common_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """Length of the longest common subsequence of words at most ``band`` places apart.
+
+    A row of the alignment table is one long integer, with a bit for each
+    place of ``a`` where the row doesn't rise, and holds only places within the band.
+    """
+    common, low, high, row = 0, 0, 0, 0
+    step = max(64, band)
+    for first in range(0, len(b), step):
+        start, end = max(0, first - band), min(len(a), first + step + band)
+        if start >= end:
+            break
+        left = start - low
+        common += left - (row & (1 << left) - 1).bit_count()
+        row = row >> left | (1 << end - start) - (1 << high - start)
+        low, high, places = start, end, {}
+        for i, word in enumerate(a[start:end].tolist()):
+            places[word] = places.get(word, 0) | 1 << i
+        for word in b[first:first + step].tolist():
+            if word in places:
+                met = row & places[word]
+                row = (row + met | row - met) & (1 << end - start) - 1
+    return common + high - low - row.bit_count()
+
+
+def similar(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], similarity: float = SIMILARITY) -> bool:
+    """Whether two texts, given by their words and runs, align well enough.
+
+    Near-copies also share at least half of their runs, which rules out texts
+    that only use the same words or hold one passage in common.  The words that
+    common runs in the same order cover are common, which settles most pairs.
+    The table decides on the rest.
     """
-    total = len(a) + len(b)
-    need = similarity * total / (1 + similarity)
-    if min(len(a), len(b)) < need - 1e-9 or not total:
-        return 0.0
-    order = np.argsort(b)
-    at = np.minimum(np.searchsorted(b, a, sorter=order), len(b) - 1)
-    match = order[at]
-    place = np.flatnonzero((b[match] == a) & (np.abs(match - np.arange(len(a))) <= total - 2 * need + 1e-9))
+    (words_a, runs_a), (words_b, runs_b) = a, b
+    total = len(words_a) + len(words_b)
+    need = _least(total, similarity)
+    if not total or min(len(words_a), len(words_b)) < need:
+        return False
+    order = np.argsort(runs_b)
+    match = order[np.minimum(np.searchsorted(runs_b, runs_a, sorter=order), len(runs_b) - 1)]
+    place = np.flatnonzero(runs_b[match] == runs_a)
+    if len(place) < _least(len(runs_a) + len(runs_b), SHARED):
+        return False
     match = match[place]
-    common = len(match)
-    if common >= need - 1e-9 and not (np.diff(match) > 0).all():
-        tails: list[int] = []
-        for m in match.tolist():
-            k = bisect_left(tails, m)
-            tails[k:k + 1] = [m]
-        common = len(tails)
-    return common / (total - common) if common >= need - 1e-9 else 0.0
+    if len(place) and min(len(words_a), len(words_b)) >= SIZE and (np.diff(match) > 0).all():
+        new = np.minimum(np.diff(place), np.diff(match))
+        if SIZE + np.minimum(new, SIZE).sum() >= need:
+            return True
+    return common_words(words_a, words_b, int(total - 2 * need)) >= need
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
@@ -120,13 +170,9 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             left, right = text_column(batch, "text_a"), text_column(batch, "text_b")
             for row, own in text_slices(left, SLICE):
-                runs = []
-                for column in (own, right.slice(row, len(own))):
-                    hashes, offsets = shingle_hashes(find_words(column))
-                    runs.append((label_occurrences(hashes, offsets), offsets))
-                (x, at_x), (y, at_y) = runs
-                similar = [alignment(x[at_x[i]:at_x[i + 1]], y[at_y[i]:at_y[i + 1]], similarity) > 0 for i in range(len(own))]
-                yield batch.select(["a", "b"]).slice(row, len(own)).filter(pa.array(similar, pa.bool_()))
+                x, y = Texts.of(own), Texts.of(right.slice(row, len(own)))
+                linked = [similar(x[i], y[i], similarity) for i in range(len(own))]
+                yield batch.select(["a", "b"]).slice(row, len(own)).filter(pa.array(linked, pa.bool_()))
 
     both = (pairs.join(texts.select(F.col("content").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("content").alias("a"), F.col("text").alias("text_a")), "a"))
@@ -147,23 +193,20 @@ def _joins(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     Texts outside the group's main class (``other``) are compared with all.
     Pairs that share a smaller group too are left to that one.
     """
-    hashes, sizes = [], []
-    for _, texts in text_slices(pa.array(rows["text"], pa.string()), SLICE):
-        found, offsets = shingle_hashes(find_words(texts))
-        hashes.append(label_occurrences(found, offsets))
-        sizes.append(np.diff(offsets))
-    hashes, sizes = np.concatenate(hashes), np.concatenate(sizes)
-    offsets = np.append(0, np.cumsum(sizes))
+    parts = [Texts.of(texts) for _, texts in text_slices(pa.array(rows["text"], pa.string()), SLICE)]
+    words, runs = (np.concatenate(x) for x in zip(*((p.words, p.runs) for p in parts)))
+    sizes, run_sizes = (np.concatenate(x) for x in zip(*((np.diff(p.word_offsets), np.diff(p.offsets)) for p in parts)))
+    texts = Texts(words, np.append(0, np.cumsum(sizes)), runs, np.append(0, np.cumsum(run_sizes)))
     other, left = rows["other"].to_numpy(), rows["left"].to_numpy()
     right = np.flatnonzero(~left)
     left = np.flatnonzero(left if left.any() else other)  # a group of one block is sent once
     label, names = pd.factorize(rows["component"])
     rank = pd.factorize(rows["content"], sort=True)[0]
-    total = sizes[left][:, None] + sizes[right]
-    need = similarity * total / (1 + similarity)
-    parities = _parities(hashes, offsets, 1 << min(14, max(8, int(sizes.max()).bit_length() + 1)))
+    need = _least(sizes[left][:, None] + sizes[right], similarity)
+    total = run_sizes[left][:, None] + run_sizes[right]
+    parities = _parities(texts.runs, texts.offsets, 1 << min(15, max(8, int(sizes.max()).bit_length() + 1)))
     apart = (parities.shape[1] - parities[left] @ parities[right].T) / 2
-    near = (apart <= total - 2 * need + 1e-6) & (np.minimum(sizes[left][:, None], sizes[right]) >= need - 1e-6)
+    near = (apart <= total - 2 * _least(total, SHARED)) & (np.minimum(sizes[left][:, None], sizes[right]) >= need)
     near &= (label[left][:, None] != label[right]) & (~other[right] | (rank[left][:, None] < rank[right]))
     x, y = np.nonzero(near)
     order = np.argsort(apart[x, y], kind="stable")
@@ -171,7 +214,7 @@ def _joins(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     joined, edges = label.copy(), []
     for a, b in zip(left[x[order]].tolist(), right[y[order]].tolist()):
         if (joined[a] != joined[b] and min(groups[a] & groups[b]) == bucket
-                and alignment(hashes[offsets[a]:offsets[a + 1]], hashes[offsets[b]:offsets[b + 1]], similarity)):
+                and similar(texts[a], texts[b], similarity)):
             edges.append((names[label[a]], names[label[b]]))
             joined[joined == joined[b]] = joined[a]
     return pd.DataFrame(edges, columns=["a", "b"])
@@ -230,7 +273,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     leaders = (grouped.groupBy("group").agg(F.array(F.min(one), F.max(one)).alias("leaders"))
                .select("group", F.explode("leaders").alias("leader")))
     # Texts whose lengths differ too much need no comparison.
-    alike = F.least("runs", "leader.runs") >= F.greatest("runs", "leader.runs") * similarity - 1e-6
+    alike = F.least("runs", "leader.runs") + SIZE - 1 >= (F.greatest("runs", "leader.runs") + SIZE - 1) * similarity - 1e-6
     pairs = (grouped.join(leaders, "group").where((F.col("leader.content") != F.col("content")) & alike)
              .select(F.least("leader.content", "content").alias("a"), F.greatest("leader.content", "content").alias("b")).distinct())
     classes = components(_links(pairs, texts, similarity)).toDF("content", "component")

@@ -1,32 +1,22 @@
 import random
 import re
+from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 
 from gamelake.llm import near_duplicates as near_duplicates_module
 from gamelake.llm.graph import components
-from gamelake.llm.near_duplicates import alignment, drop_near_copies, near_duplicates, sketches
-from gamelake.llm.shingles import label_occurrences, shingle_hashes
-from gamelake.llm.words import find_words
+from gamelake.llm.near_duplicates import Texts, drop_near_copies, near_duplicates, similar, sketches
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
-def runs(text):
-    """Runs of five words with how often each occurred before."""
-    words = WORD.findall((text or "").lower())
-    seen, out = {}, []
-    for i in range(max(min(len(words), 1), len(words) - 4)):
-        run = tuple(words[i:i + 5])
-        seen[run] = seen.get(run, 0) + 1
-        out.append((run, seen[run]))
-    return out
-
-
 def brute(a, b):
-    """Common runs in order to all, by the textbook table."""
-    a, b = runs(a), runs(b)
+    """Common words in order to all, by the textbook table; 0 if half of the runs of five words differ."""
+    a, b = (WORD.findall((t or "").lower()) for t in (a, b))
+    x, y = (Counter(tuple(t[i:i + 5]) for i in range(max(min(len(t), 1), len(t) - 4))) for t in (a, b))
+    if (x & y).total() < (x | y).total() / 2:
+        return 0
     row = [0] * (len(b) + 1)
     for x in a:
         row, old = [0], row
@@ -45,16 +35,32 @@ def edited(rng, words, edits):
 
 def test_alignment_matches_the_table():
     rng = random.Random(7)
-    for n in range(60):
-        words = [f"w{rng.randrange(40 if n % 2 else 900)}" for _ in range(rng.randint(1, 120))]
-        a, b = " ".join(words), edited(rng, words, rng.randint(0, 4))
+    seen = set()
+    for n in range(400):
+        words = [f"w{rng.randrange(12 if n % 2 else 900)}" for _ in range(rng.randint(1, 120))]
+        a, b = " ".join(words), edited(rng, words, rng.randint(0, 1 + len(words) // 5))
         if n % 5 == 0:
-            b = " ".join(b.split()[len(b.split()) // 2:] + b.split()[:len(b.split()) // 2])
-        hashes, offsets = shingle_hashes(find_words(pa.array([a, b])))
-        hashes = label_occurrences(hashes, offsets)
-        want = brute(a, b)
-        got = alignment(hashes[:offsets[1]], hashes[offsets[1]:])
-        assert np.isclose(got, want if want >= 0.8 else 0)
+            b = " ".join(b.split()[len(b.split()) // 9:] + b.split()[:len(b.split()) // 9])
+        texts = Texts.of(pa.array([a, b]))
+        assert similar(texts[0], texts[1]) == (brute(a, b) >= 0.8), (a, b)
+        seen.add(similar(texts[0], texts[1]))
+    assert seen == {True, False}
+
+
+def test_copies_with_changed_words_are_found(spark):
+    """Made-up texts of 100 words with 3 changed, and others that share a passage of 40 words only."""
+    rng = random.Random(8)
+    texts = []
+    for _ in range(150):
+        words = [f"w{rng.randrange(5000)}" for _ in range(100)]
+        copy = list(words)
+        for at in rng.sample(range(100), 3):
+            copy[at] = "changed"
+        other = words[:40] + [f"w{rng.randrange(5000)}" for _ in range(60)]
+        texts += [" ".join(words), " ".join(copy), " ".join(other)]
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert sum(got[i + 1] == i for i in range(0, 450, 3)) >= 0.95 * 150
+    assert all(got[i] == i for i in range(450) if i % 3 != 1)
 
 
 def test_components_of_random_graphs(spark):
@@ -88,7 +94,7 @@ def test_classes_match_all_pairs(spark):
     label = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if label[i] != label[j] and runs(texts[i]) and brute(texts[i], texts[j]) >= 0.8:
+            if label[i] != label[j] and brute(texts[i], texts[j]) >= 0.8:
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
     assert len(set(label)) < len(texts) - 20
@@ -120,13 +126,12 @@ def test_members_far_from_every_leader_are_linked(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     monkeypatch.setattr(near_duplicates_module, "SKETCHES", 1)  # a text is in one group only
     monkeypatch.setattr(near_duplicates_module, "BLOCK", 4, raising=False)
-    hashes, offsets = shingle_hashes(find_words(pa.array(texts)))
-    hashes = label_occurrences(hashes, offsets)
-    groups, each = sketches(hashes, offsets)[:, 0], np.split(hashes, offsets[1:-1])
+    each = Texts.of(pa.array(texts))
+    groups = sketches(each.runs, each.offsets)[:, 0]
     label = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if label[i] != label[j] and groups[i] == groups[j] and alignment(each[i], each[j]):
+            if label[i] != label[j] and groups[i] == groups[j] and similar(each[i], each[j]):
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
     assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == dict(enumerate(label))
