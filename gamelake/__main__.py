@@ -10,8 +10,14 @@ Commands
                                    publish accepted requests as events, quarantine the rest
   merge-store --data DIR --out DIR apply requests to the store export, write upserts and the new store
   stream-tables --out DIR --checkpoints DIR (--log PATH | --kafka SERVERS) [--starting earliest|latest]
-                                   split the topic into typed Parquet folders every ten seconds
-                                   until stopped (Ctrl-C) or one of the queries fails
+                                   split the topic into typed Parquet folders
+  stream-events --requests PATH --out DIR --checkpoints DIR [--kafka SERVERS] [--literal]
+                                   publish requests as events, quarantine refused ones
+  stream-state --requests PATH --out DIR --checkpoints DIR
+                                   keep every player's status and the guild rosters current
+
+Streaming commands work every ten seconds until stopped (Ctrl-C) or one of their queries
+fails; with --once they take in all there is and end.
 
 DIR is the folder holding requests.parquet, event_log.parquet and kv_dump.parquet.
 OFFSETS is earliest, latest or an offset per partition, such as {"0": 1500, "1": 1420};
@@ -23,6 +29,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
 import sys
 
 from gamelake.session import build_session
@@ -70,12 +77,20 @@ def main(argv: list[str] | None = None) -> int:
         if command == "publish-events":
             p.add_argument("--literal", action="store_true")
 
-    stream = sub.add_parser("stream-tables")
-    stream.add_argument("--out", required=True)
-    stream.add_argument("--checkpoints", required=True)
-    stream.add_argument("--log", default=None)
-    stream.add_argument("--kafka", default=None)
-    stream.add_argument("--starting", default="earliest")
+    for command in ("stream-tables", "stream-events", "stream-state"):
+        stream = sub.add_parser(command)
+        stream.add_argument("--out", required=True)
+        stream.add_argument("--checkpoints", required=True)
+        stream.add_argument("--once", action="store_true")
+        if command == "stream-tables":
+            stream.add_argument("--log", default=None)
+            stream.add_argument("--starting", default="earliest")
+        else:
+            stream.add_argument("--requests", required=True)
+        if command != "stream-state":
+            stream.add_argument("--kafka", default=None)
+        if command == "stream-events":
+            stream.add_argument("--literal", action="store_true")
 
     args = parser.parse_args(argv)
     if args.command == "publish-tables" and not (args.data or args.kafka):
@@ -112,14 +127,23 @@ def main(argv: list[str] | None = None) -> int:
                                               tables.read_requests(spark, args.data), args.out)
         for name, path in paths.items():
             print(f"{name}\t{path}")
-    elif args.command == "stream-tables":
-        if not (args.log or args.kafka):
-            parser.error("stream-tables needs --log or --kafka")
+    else:
         from gamelake.session import apply_json_settings
         from gamelake.streaming import io, jobs
         apply_json_settings(spark)
-        log = io.read_log_stream(spark, args.log, kafka_servers=args.kafka, starting=args.starting)
-        queries = jobs.start_typed_event_streams(log, args.out, args.checkpoints)
+        inside = lambda name: (os.path.join(args.out, name), os.path.join(args.checkpoints, name))
+        if args.command == "stream-tables":
+            if not (args.log or args.kafka):
+                parser.error("stream-tables needs --log or --kafka")
+            log = io.read_log_stream(spark, args.log, kafka_servers=args.kafka, starting=args.starting)
+            queries = jobs.start_typed_event_streams(log, args.out, args.checkpoints, available_now=args.once)
+        elif args.command == "stream-events":
+            queries = jobs.start_request_publish(io.read_request_stream(spark, args.requests), inside("topic")[0], inside("rejects")[0], args.checkpoints,
+                                                 "literal" if args.literal else "intended", args.once, args.kafka)
+        else:
+            requests = io.read_request_stream(spark, args.requests)
+            queries = [jobs.start_player_state(requests, *inside("status"), available_now=args.once),
+                       jobs.start_guild_roster(requests, *inside("rosters"), available_now=args.once)]
         try:
             io.run_all(queries)
         except KeyboardInterrupt:

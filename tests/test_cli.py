@@ -38,6 +38,19 @@ def test_replay_keeps_copies(spark, tmp_path):
     assert read_topic(spark, path=path, starting=starting).count() == spark.read.parquet(path).count()
 
 
+def test_streaming_commands_take_in_what_there_is(spark, tmp_path):
+    from gamelake.plans import request_views, store_views
+    from gamelake.streaming import io
+    source = data_dir("sf0.001")
+    common = lambda name: ["--requests", f"{source}/requests.parquet", "--out", str(tmp_path / name), "--checkpoints", str(tmp_path / f"{name}-ckpt"), "--once"]
+    assert main(["stream-events", *common("events")]) == 0
+    assert spark.read.parquet(str(tmp_path / "events/topic")).count() == store_views.request_event_publish(spark, source).count()
+    assert main(["stream-state", *common("state")]) == 0
+    status = io.latest_rows(spark, str(tmp_path / "state/status"), ["user_name"]).drop("last_seq")
+    assert status.exceptAll(request_views.user_status(spark, source)).isEmpty()
+    assert io.latest_rows(spark, str(tmp_path / "state/rosters"), ["guild_name", "user_name"]).count() > 0
+
+
 def test_hive_catalog_is_an_option():
     assert session_settings(hive=True)["spark.sql.catalogImplementation"] == "hive"
     assert "spark.sql.catalogImplementation" not in session_settings()
