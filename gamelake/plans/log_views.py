@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamelake.operators import approx, log_audit, reports, routing
+from gamelake.plans import write_jobs
 from gamelake.plans.request_views import actions
 from gamelake.session import apply_json_settings
 from gamelake.sources.tables import read_event_log
@@ -20,23 +21,24 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_sword(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed sword purchase table."""
-    return routing.extract_sword(_log(spark, data_dir))
+    """Write the typed sword purchase table."""
+    return write_jobs.extract_typed_table(_log(spark, data_dir), routing.SWORD)
 
 
 def extract_guild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed guild join/leave table."""
-    return routing.extract_guild(_log(spark, data_dir))
+    """Write the typed guild join/leave table."""
+    return write_jobs.extract_typed_table(_log(spark, data_dir), routing.GUILD)
 
 
 def extract_money(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed earn/spend table."""
-    return routing.extract_money(_log(spark, data_dir))
+    """Write the typed earn/spend table."""
+    return write_jobs.extract_typed_table(_log(spark, data_dir), routing.MONEY)
 
 
 def log_corrupt_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that cannot be read as events, with the reason."""
-    return routing.corrupt_records(_log(spark, data_dir))
+    """Write records that cannot be read as events to a quarantine, with their
+    bytes, and list them with the reason."""
+    return write_jobs.written(routing.corrupt_records(_log(spark, data_dir), with_value=True), "corrupt-records").drop("value")
 
 
 def log_unrouted_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first n rows of the sword table by position."""
-    return routing.first_rows(extract_sword(spark, data_dir), n)
+    return routing.first_rows(routing.extract_sword(_log(spark, data_dir)), n)
 
 
 def log_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gamelake.functions import messages
 from gamelake.operators import approx, recommend, reports, requests as rq, sequence, state, wallet
-from gamelake.session import apply_json_settings
+from gamelake.plans import write_jobs
+from gamelake.session import apply_json_settings, work_dir
 from gamelake.sources.tables import read_requests
 
 
@@ -34,13 +35,13 @@ def request_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted requests as player actions."""
-    return actions(spark, data_dir)
+    """Write accepted requests as player actions, and refused ones beside them."""
+    return write_jobs.write_assessed(spark, read_requests(spark, data_dir), work_dir(spark, "validated"))[0]
 
 
 def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refused requests with the first failing check."""
-    return rq.rejected_requests(_requests(spark, data_dir))
+    """Write refused requests, with the first failing check, to a quarantine table."""
+    return write_jobs.written(rq.rejected_requests(_requests(spark, data_dir)), "rejects")
 
 
 def amount_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def amount_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused requests counted per method, path and reason."""
-    return rq.reject_counts(request_rejects(spark, data_dir))
+    return rq.reject_counts(rq.rejected_requests(_requests(spark, data_dir)))
 
 
 def duplicate_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,31 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{quoted}'")
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder of the run and read it back."""
+    path = work_dir(table.sparkSession, name)
+    table.write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def write_assessed(spark: SparkSession, requests: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``actions`` and ``rejects`` from one parse of the requests, and read both back."""
+    apply_json_settings(spark)
+    staging = os.path.join(out_dir, "_assessed")
+    (rq.split_requests(requests)
+     .withColumn("verdict", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
+     .write.mode("errorifexists").partitionBy("verdict").parquet(staging))
+    assessed = spark.read.parquet(staging)
+    for verdict, name, columns in (("accepted", "actions", rq.ACTION_COLUMNS), ("rejected", "rejects", rq.REJECT_COLUMNS)):
+        assessed.filter(F.col("verdict") == verdict).select(*columns).write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+    return tuple(spark.read.parquet(os.path.join(out_dir, name)) for name in ("actions", "rejects"))
+
+
+def extract_typed_table(log: DataFrame, family: routing.EventFamily) -> DataFrame:
+    """Write the typed table of one event family and read it back."""
+    return written(routing.extract_family(log, family).withColumnRenamed("user_agent", "User-Agent"), family.name).withColumnRenamed("User-Agent", "user_agent")
+
+
 def _family_table(family: routing.EventFamily) -> list:
     """Written columns: position, then the published layout (Accept, Host,
     User-Agent, event_type, user_name and the family's own fields)."""
@@ -123,18 +148,7 @@ def batch_extract_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_player_state(spark: SparkSession, requests: DataFrame, out_dir: str,
                          status_table: str = "player_status") -> DataFrame:
     """Write actions, rejects, roster and status tables; returns the status."""
-    apply_json_settings(spark)
-    staging = os.path.join(out_dir, "_assessed")
-    (rq.split_requests(requests)
-     .withColumn("verdict", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
-     .write.mode("errorifexists").partitionBy("verdict").parquet(staging))
-    assessed = spark.read.parquet(staging)
-    actions_path = os.path.join(out_dir, "actions")
-    (assessed.filter(F.col("verdict") == "accepted").select(*rq.ACTION_COLUMNS)
-     .write.mode("errorifexists").parquet(actions_path))
-    (assessed.filter(F.col("verdict") == "rejected").select(*rq.REJECT_COLUMNS)
-     .write.mode("errorifexists").parquet(os.path.join(out_dir, "rejects")))
-    actions = spark.read.parquet(actions_path)
+    actions, _ = write_assessed(spark, requests, out_dir)
     state.guild_roster(actions).write.mode("errorifexists").parquet(os.path.join(out_dir, "guild_roster"))
     status_path = os.path.join(out_dir, "status")
     state.user_status(actions).write.mode("errorifexists").parquet(status_path)

@@ -8,8 +8,8 @@ import pytest
 
 import pyoracle
 from conftest import data_dir
-from gamelake.operators import recommend
-from gamelake.plans import request_views, store_views, write_jobs
+from gamelake.operators import recommend, requests as rq, routing
+from gamelake.plans import log_views, request_views, store_views, write_jobs
 from gamelake.session import apply_json_settings
 from test_kv import _as_dict, brute_load, brute_merge
 
@@ -128,3 +128,15 @@ def test_erasure(spark, folder, tmp_path):
             assert got.pop((source, name)) == (sum(name in found for _, found in rows), len(left))
         assert Counter(map(shown, spark.read.parquet(str(tmp_path / source)).collect())) == Counter(map(shown, left))
     assert not got and os.path.isdir(tmp_path / "review" / "requests")
+
+
+def test_jobs_leave_their_tables_behind(spark):
+    folder = data_dir("odd")
+    log, reqs = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("event_log", "requests"))
+    for job, wanted in [(log_views.extract_sword, routing.extract_sword(log)), (log_views.extract_guild, routing.extract_guild(log)),
+                        (log_views.extract_money, routing.extract_money(log)), (log_views.log_corrupt_records, routing.corrupt_records(log)),
+                        (request_views.request_validate, rq.validated_actions(reqs)), (request_views.request_rejects, rq.rejected_requests(reqs))]:
+        found = job(spark, folder)
+        table = spark.read.parquet(os.path.dirname(found.inputFiles()[0]))
+        assert found.schema.names == wanted.schema.names and found.exceptAll(wanted).isEmpty()
+        assert found.count() == wanted.count() == table.count() > 0
