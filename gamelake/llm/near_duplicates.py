@@ -180,8 +180,8 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def _parities(hashes: np.ndarray, offsets: np.ndarray, bits: int) -> np.ndarray:
-    """A row per text: 1 where an odd number of its runs has a remainder, else -1.
-    Rows of two texts differ in no more places than the texts have different runs."""
+    """A row per text: 1 where an odd number of its hashes has a remainder, else -1.
+    Rows of two texts differ in no more places than the texts have different hashes."""
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     counts = np.bincount(owner * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=(len(offsets) - 1) * bits)
     return np.where(counts % 2, 1, -1).astype(np.float32).reshape(-1, bits)
@@ -202,11 +202,12 @@ def _joins(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     left = np.flatnonzero(left if left.any() else other)  # a group of one block is sent once
     label, names = pd.factorize(rows["component"])
     rank = pd.factorize(rows["content"], sort=True)[0]
-    need = _least(sizes[left][:, None] + sizes[right], similarity)
-    total = run_sizes[left][:, None] + run_sizes[right]
-    parities = _parities(texts.runs, texts.offsets, 1 << min(15, max(8, int(sizes.max()).bit_length() + 1)))
+    total = sizes[left][:, None] + sizes[right]
+    need = _least(total, similarity)
+    # Texts with too many different words, wherever these stand, are not compared further.
+    parities = _parities(label_occurrences(texts.words, texts.word_offsets), texts.word_offsets, 1 << min(15, max(8, int(sizes.max()).bit_length() + 1)))
     apart = (parities.shape[1] - parities[left] @ parities[right].T) / 2
-    near = (apart <= total - 2 * _least(total, SHARED)) & (np.minimum(sizes[left][:, None], sizes[right]) >= need)
+    near = (apart <= total - 2 * need) & (np.minimum(sizes[left][:, None], sizes[right]) >= need)
     near &= (label[left][:, None] != label[right]) & (~other[right] | (rank[left][:, None] < rank[right]))
     x, y = np.nonzero(near)
     order = np.argsort(apart[x, y], kind="stable")
