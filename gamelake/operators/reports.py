@@ -168,13 +168,14 @@ def money_reconciliation(actions: DataFrame, money_events: DataFrame) -> DataFra
                       F.col("spent").alias("logged_spent")))
     joined = requested.join(logged, "user_name", "full")
     zero = F.lit(0).cast("bigint")
-    cols = {c: F.coalesce(F.col(c), zero).alias(c) for c in
+    # 0 where a side lacks the user; a total beyond 64 bits stays NULL and matches nothing.
+    cols = {c: F.when(F.col("logged_earns" if c.startswith("logged") else "earns").isNotNull(), F.col(c)).otherwise(zero).alias(c) for c in
             ("earns", "logged_earns", "earned", "logged_earned", "spends", "logged_spends",
              "spend_attempted", "logged_spent")}
     out = joined.select("user_name", *cols.values())
     agree = ((F.col("earns") == F.col("logged_earns")) & (F.col("earned") == F.col("logged_earned"))
              & (F.col("spends") == F.col("logged_spends")) & (F.col("spend_attempted") == F.col("logged_spent")))
-    return out.withColumn("matches", agree)
+    return out.withColumn("matches", F.coalesce(agree, F.lit(False)))
 
 
 def player_sessions(actions: DataFrame, gap_seconds: int = 1800) -> DataFrame:

@@ -125,6 +125,14 @@ def test_money_reconciliation_flags_oversized_amounts(spark, scenario_log):
     assert rows["ann"].spends == rows["ann"].logged_spends == 2
 
 
+def test_money_reconciliation_never_matches_totals_past_64_bits(spark):
+    # Made-up earns whose total leaves 64 bits, and whose logged amounts could not be read.
+    actions = spark.createDataFrame([("u", "earn_money", 2 ** 63 - 1)] * 2, "user_name STRING, action STRING, amount BIGINT")
+    events = spark.createDataFrame([("u", "earn_money", None)] * 2, "user_name STRING, event_type STRING, amount INT")
+    row = reports.money_reconciliation(actions, events).first()
+    assert row.earned is None and row.logged_earned == 0 and row.matches is False
+
+
 def test_heavy_hitters_with_many_distinct_swords(spark):
     # Made-up purchases: five heavy swords among thousands of one-off names.
     rows = [(f"heavy{i}",) for i in range(5) for _ in range(400)] + [(f"rare{i}",) for i in range(18000)]
