@@ -1,9 +1,14 @@
 """Near-equal embeddings by iterative quantisation and multi-index Hamming tables.
 
-A rotation learned on a sample turns vectors into binary codes of balanced
-bits.  A code is cut into eight parts with a table each; vectors of a label
-that agree in some part are compared by their original values, so pairs whose
-codes differ in up to seven bits are always found.
+Rotations learned on a sample turn vectors, taken from the sample's centre, into
+binary codes of balanced bits.  A code is cut into parts with a table each;
+vectors of a label that agree in some part are compared by their original values.
+
+How wide the parts are and how many tables there are follows from the sample:
+it tells which share of pairs at the lowest similarity of interest agree in some
+part, and how many pairs must be compared for that.  The cheapest choice that
+finds ``RECALL`` of such pairs is taken.  So codes also tell apart vectors that
+all point roughly the same way, and parts get wider as tables grow.
 
 Equal vectors are one node.  Buckets are cut into blocks of bounded size, and
 a task compares two blocks at a time.  It returns a row per vector, with the
@@ -13,6 +18,7 @@ number of links and one edge towards its group, never the pairs themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,8 +30,12 @@ from gamelake.llm.graph import components
 from gamelake.llm.storage import staged
 
 SIMILARITY = 0.98
-BITS, TABLES = 128, 8
-SAMPLE = 10_000   # vectors the rotation is learned on, about
+RECALL = 0.99     # of pairs that are only just similar enough
+BITS = 512        # of a code, at most
+AXES = 128        # main axes of the sample that a rotation turns
+WIDTHS = range(4, 29)  # bits of a part
+SAMPLE = 10_000   # vectors the codes are learned on, about
+CARRIED = 100     # comparisons that take as long as one more row in a table
 BLOCK = 1_000     # vectors of a bucket compared with as many others at once
 
 
@@ -35,32 +45,77 @@ def units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def learn_rotation(sample: np.ndarray, size: int, rounds: int = 50) -> np.ndarray:
-    """Projection of unit vectors of ``size`` values whose signs are the code.
+class Coder(NamedTuple):
+    """Turns unit vectors into parts of ``width`` bits: the sides of the planes through ``centre``."""
+    centre: np.ndarray
+    planes: np.ndarray
+    width: int
+
+    def parts(self, vectors: np.ndarray) -> np.ndarray:
+        bits = (vectors - self.centre) @ self.planes > 0
+        return bits.reshape(len(vectors), -1, self.width) @ (1 << np.arange(self.width))
+
 
-    Alternates the nearest codes with the best rotation towards them.  Further
-    bits than the sample has dimensions are random projections.  Vectors are
-    not centred: where all are near each other, signs around their centre would
-    tell apart what is nearly equal.
+def learn_planes(sample: np.ndarray, seed: int = 0, rounds: int = 50) -> np.ndarray:
+    """``BITS`` directions whose signs are the codes of centred vectors.
+
+    Alternates the nearest codes with the best rotation towards them, from
+    several starts, as each gives only as many bits as the sample has main axes.
     """
-    rng = np.random.default_rng(size)
+    rng = np.random.default_rng(seed)
     _, scale, axes = np.linalg.svd(np.linalg.qr(sample, mode="r"), full_matrices=False)
-    bits = min(BITS, int((scale > 1e-9 * scale.max(initial=0)).sum()))
-    parts = [rng.normal(size=(size, BITS - bits))]
-    if bits:
-        axes = axes[:bits].T
-        flat = sample @ axes
-        rotation = np.linalg.qr(rng.normal(size=(bits, bits)))[0]
+    axes = axes[:min(AXES, int((scale > 1e-9 * scale.max(initial=0)).sum()))].T
+    flat, planes = sample @ axes, []
+    for _ in range(-(-BITS // axes.shape[1])):
+        rotation = np.linalg.qr(rng.normal(size=(axes.shape[1],) * 2))[0]
         for _ in range(rounds):
             u, _, v = np.linalg.svd(np.where(flat @ rotation > 0, 1.0, -1.0).T @ flat)
             rotation = (u @ v).T
-        parts.insert(0, axes @ rotation)
-    return np.concatenate(parts, axis=1)
+        planes.append(axes @ rotation)
+    return np.concatenate(planes, axis=1)[:, :BITS]
 
 
-def codes(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-    """The parts of each vector's code."""
-    return np.packbits(vectors @ rotation > 0, axis=1).view(np.uint16)
+def _partners(vectors: np.ndarray, similarity: float, rng: np.random.Generator) -> np.ndarray:
+    """For each unit vector another one at just ``similarity``, moved the way vectors of the sample differ."""
+    away = vectors[rng.permutation(len(vectors))] - vectors[rng.permutation(len(vectors))]
+    away += 1e-6 * rng.normal(size=vectors.shape)
+    away -= (away * vectors).sum(1, keepdims=True) * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
+    return similarity * vectors + np.sqrt(max(0.0, 1 - similarity ** 2)) * away
+
+
+def learn_coder(sample: np.ndarray, labels: np.ndarray, count: int, similarity: float = SIMILARITY) -> Coder:
+    """The cheapest codes for ``count`` vectors like those of the sample (unit vectors with labels as numbers).
+
+    A sample of few vectors is filled up with random ones, for the codes only.
+    """
+    size = sample.shape[1]
+    rng = np.random.default_rng(size)
+    if len(sample) < 2 * size:
+        sample = np.concatenate([sample, units(rng.normal(size=(2 * size, size)))])
+        labels = np.concatenate([labels, np.zeros(2 * size, np.int64)])
+    centre = sample.mean(0)
+    planes = learn_planes(sample - centre, size)
+    again = np.tile(sample, (-(-1000 // len(sample)), 1))
+    code = (sample - centre) @ planes > 0
+    agree = ((again - centre) @ planes > 0) == ((_partners(again, similarity, rng) - centre) @ planes > 0)
+    pairs = len(sample) * (len(sample) - 1)
+    same_label = (lambda n: (n * (n - 1)).sum() / pairs)(np.unique(labels, return_counts=True)[1])
+    best = None
+    for width in WIDTHS:
+        found, compared = np.zeros(len(agree), bool), 0.0
+        for table in range(BITS // width):
+            part = slice(table * width, (table + 1) * width)
+            found |= agree[:, part].all(1)
+            full = np.unique((labels << width) + code[:, part] @ (1 << np.arange(width)), return_counts=True)[1]
+            compared += max((full * (full - 1)).sum() / pairs, same_label / 2 ** width)
+            if found.mean() >= RECALL:
+                break
+        cost = (found.mean() < RECALL, (table + 1) * CARRIED * count + compared * count ** 2 / 2)
+        if best is None or cost < best[0]:
+            best = cost, width, table + 1
+    _, width, tables = best
+    return Coder(centre, planes[:, :width * tables], width)
 
 
 def _groups(link: np.ndarray) -> np.ndarray:
@@ -81,9 +136,12 @@ def _compare(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     np.fill_diagonal(link, False)
     if rows["low"].iat[0] != rows["high"].iat[0]:
         link &= rows["own"].to_numpy()[:, None] != rows["own"].to_numpy()[None, :]
+    one, other = np.nonzero(link)
     code = np.stack(rows["code"])
     for table in range(int(rows["part"].iat[0])):  # an earlier table has these pairs
-        link &= code[:, None, table] != code[None, :, table]
+        known = code[one, table] == code[other, table]
+        link[one[known], other[known]] = False
+        one, other = one[~known], other[~known]
     linked = link.any(1)
     out = pd.DataFrame({"node": rows["node"], "links": link @ rows["copies"].to_numpy(),
                         "towards": rows["node"].to_numpy()[_groups(link)]})
@@ -107,23 +165,25 @@ def linked_embeddings(rows: DataFrame, similarity: float = SIMILARITY) -> DataFr
             .withColumn("node", F.when(F.coalesce(good, F.lit(False)), node)))
     nodes = staged(rows.where("node is not null").groupBy("node").agg(
         F.first("label").cast("string").alias("label"), F.first("embedding").alias("embedding"), F.count("*").alias("copies")), "vectors")
-    chance = min(1.0, SAMPLE / max(1, nodes.count()))
-    sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < chance * (1 << 20)).select("embedding").toPandas()["embedding"]
-    rotations = {}
-    for size in {len(v) for v in sample}:
-        rotations[size] = learn_rotation(units(np.stack([v for v in sample if len(v) == size])), size)
+    count = nodes.count()
+    chance = min(1.0, SAMPLE / max(1, count))
+    sample = (nodes.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < chance * (1 << 20))
+              .select("embedding", F.size("embedding").alias("size"), "label").toPandas())
+    coders = {size: learn_coder(units(np.stack(rows["embedding"])), pd.factorize(rows["label"])[0].astype(np.int64),
+                                round(count * len(rows) / len(sample)), similarity) for size, rows in sample.groupby("size")}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch.column(batch.schema.get_field_index("embedding"))
             sizes, flat = np.diff(vectors.offsets.to_numpy()), vectors.flatten().to_numpy()
-            starts, code = np.cumsum(sizes) - sizes, np.zeros((len(sizes), TABLES), np.int32)
+            starts, parts = np.cumsum(sizes) - sizes, [None] * len(sizes)
             for size in set(sizes.tolist()):
+                if size not in coders:  # too rare for the sample
+                    coders[size] = learn_coder(np.zeros((0, size)), np.zeros(0, np.int64), SAMPLE, similarity)
                 own = np.flatnonzero(sizes == size)
-                rotation = rotations[size] if size in rotations else learn_rotation(np.zeros((0, size)), size)
-                code[own] = codes(units(flat[starts[own][:, None] + np.arange(size)]), rotation)
-            code = pa.ListArray.from_arrays(pa.array(np.arange(0, code.size + 1, TABLES, dtype=np.int32)), pa.array(code.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, code], [*batch.schema.names, "code"])
+                for row, code in zip(own, coders[size].parts(units(flat[starts[own][:, None] + np.arange(size)]))):
+                    parts[row] = code
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(parts, pa.list_(pa.int32()))], [*batch.schema.names, "code"])
 
     coded = nodes.mapInArrow(encode, "node string, label string, embedding array<double>, copies long, code array<int>")
     tables = coded.select("*", F.size("embedding").alias("size"), F.posexplode("code").alias("part", "value"))

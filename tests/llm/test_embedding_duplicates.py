@@ -3,7 +3,7 @@ import pytest
 from conftest import data_dir
 
 from gamelake.llm import embedding_duplicates
-from gamelake.llm.embedding_duplicates import codes, learn_rotation, linked_embeddings, units
+from gamelake.llm.embedding_duplicates import learn_coder, learn_planes, linked_embeddings, units
 
 
 def brute(rows):
@@ -37,17 +37,40 @@ def test_same_as_all_pairs(spark, monkeypatch, block):
 
 
 @pytest.mark.parametrize("count", [0, 1, 5, 130])
-def test_rotation_is_learned_on_small_samples(count):
+def test_codes_are_learned_on_small_samples(count):
     sample = np.random.default_rng(2).normal(size=(count, 16))
-    rotation = learn_rotation(units(sample) if count else sample, 16)
-    learned = rotation[:, :min(count, 16)]
-    assert rotation.shape == (16, 128) and np.allclose(learned.T @ learned, np.eye(learned.shape[1]))
+    coder = learn_coder(units(sample) if count else sample, np.zeros(count, np.int64), count)
+    learned = coder.planes[:, :min(16, coder.planes.shape[1])]
+    assert np.allclose(learned.T @ learned, np.eye(learned.shape[1]))
+    assert coder.parts(np.eye(16)).max() < 2 ** coder.width
+
+
+def test_planes_are_balanced():
+    rng = np.random.default_rng(4)
+    sample = units(3 * rng.normal(size=64) + rng.normal(size=(5000, 64)))
+    share = ((sample - sample.mean(0)) @ learn_planes(sample - sample.mean(0)) > 0).mean(0)
+    assert (abs(share - 0.5) < 0.1).all()
+
+
+@pytest.mark.parametrize("mean_cosine", [0.0, 0.5, 0.7])
+def test_few_comparisons_find_most_pairs_wherever_vectors_point(mean_cosine):
+    """20,000 made-up vectors with a common direction, a tenth of them with a neighbour at the lowest similarity."""
+    rng = np.random.default_rng(3)
+    vectors = units(np.sqrt(mean_cosine) * units(rng.normal(size=(1, 256))) + np.sqrt(1 - mean_cosine) * units(rng.normal(size=(20_000, 256))))
+    away = rng.normal(size=(2000, 256))
+    away -= (away * vectors[:2000]).sum(1, keepdims=True) * vectors[:2000]
+    near = 0.98 * vectors[:2000] + np.sqrt(1 - 0.98 ** 2) * units(away)
+    coder = learn_coder(vectors[::2], np.zeros(10_000, np.int64), len(vectors))
+    code = coder.parts(vectors)
+    sizes = [np.unique(part, return_counts=True)[1] for part in code.T]
+    assert sum((n * (n - 1)).sum() for n in sizes) < 0.05 * len(vectors) ** 2
+    assert (code[:2000] == coder.parts(near)).any(1).mean() >= 0.95
 
 
 def test_vectors_all_near_each_other_share_parts():
     rng = np.random.default_rng(3)
     near = units(rng.normal(size=200) + 0.05 * rng.normal(size=(300, 200)))
-    code = codes(near, learn_rotation(near, 200))
+    code = learn_coder(near, np.zeros(300, np.int64), 300).parts(near)
     assert (code[:, None] == code[None]).any(2).mean() > 0.99
 
 
