@@ -11,6 +11,7 @@ texts is rejected.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,14 +39,15 @@ LETTERS = "(?s).*\\p{L}.*"
 def characters(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed four-character strings of all texts, one per scored character.
 
-    Letters are lower-cased, anything between them is one blank, and a text
+    Letters are lower-cased and keep their marks, anything between them is one blank, and a text
     starts after blanks.  Returns the strings, the offsets that delimit each
     text, and which texts have a letter.
     """
     pad = "\0" * (ORDER - 1)
     joined = pad + pad.join(pc.utf8_lower(texts).to_pylist()) if len(texts) else ""
     code = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
-    letter = is_letter(code)
+    kind = letter_kinds(code)
+    letter = kind > 0
     blank = ~letter
     keep = letter | (code == 0)
     keep[1:] |= letter[:-1]  # the first blank after a letter
@@ -63,18 +65,19 @@ def characters(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     scored = np.ones(len(symbol), bool)
     scored[(place[ends][:, None] + np.arange(ORDER - 1)).ravel()] = False
     offsets = np.append(0, np.cumsum(scored))[np.append(place[ends], len(symbol))]
-    letters = np.add.reduceat(letter, ends) > 0 if len(ends) else np.zeros(0, bool)
+    letters = np.maximum.reduceat(kind, ends) == 2 if len(ends) else np.zeros(0, bool)
     return packed[scored], offsets, letters
 
 
-def is_letter(code: np.ndarray) -> np.ndarray:
-    """Whether code points are letters; each one is looked up once."""
+def letter_kinds(code: np.ndarray) -> np.ndarray:
+    """2 for letters, 1 for marks written on them, such as vowel signs and accents, and 0
+    for other code points; each one is looked up once."""
     small = np.minimum(code, 0x110000 - 1)
     seen = np.zeros(0x110000, bool)
     seen[small] = True
-    table = np.zeros(0x110000, bool)
+    table = np.zeros(0x110000, np.uint8)
     used = np.flatnonzero(seen)
-    table[used] = [chr(c).isalpha() for c in used.tolist()]
+    table[used] = [2 if chr(c).isalpha() else unicodedata.category(chr(c)).startswith("M") for c in used.tolist()]
     return table[small]
 
 

@@ -3,11 +3,13 @@
 Tokenizers that drop white space encode a text as the concatenation of its
 words' ids.  Texts repeat most of their words, so each new word is encoded
 once and the ids of a text are gathered with numpy.  Texts that may hold a
-special token's string are encoded as they are.
+special token's string are encoded as they are, and so are all texts where the
+tokenizer folds or splits them in another way.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import sys
 from collections.abc import Iterator
@@ -21,6 +23,11 @@ SLICE_BYTES = 2 << 20    # text handled at once in a task
 CACHED_WORDS = 250_000   # words remembered by a Python worker; later new ones are encoded per slice
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+# How a tokenizer must fold and split texts for the way by words.
+FOLDS = ["NFC", "Replace", "Lowercase"]
+SPLITS = ["Split", "ByteLevel"]
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 # Lower-cases ASCII letters and turns line ends into blanks.
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -57,6 +64,18 @@ def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return raw, (offsets - offsets[0]).astype(np.int64)
 
 
+def encodes_words_alone(tokenizer: str) -> bool:
+    """Whether the ids of a text are those of its words, by the tokenizer's own description."""
+    parts = json.loads(tokenizer)
+    folds = (parts["normalizer"] or {}).get("normalizers", [])
+    splits = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if [f["type"] for f in folds] != FOLDS or [s["type"] for s in splits] != SPLITS:
+        return False
+    blanks = folds[1]["pattern"] == {"Regex": r"\s+"} and folds[1]["content"] == " "
+    words = splits[0]["pattern"] == {"Regex": SPLIT_PATTERN} and splits[0]["behavior"] == "Removed" and splits[0]["invert"]
+    return blanks and words and not splits[1]["add_prefix_space"] and not splits[1]["use_regex"] and not parts["post_processor"]
+
+
 class WordEncoder:
     """Encodes slices of texts; one per Python worker and tokenizer file."""
 
@@ -65,6 +84,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_words = encodes_words_alone(self.tokenizer.to_str())
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.spans = np.zeros((1 << 14, 2), np.int64)
@@ -81,7 +101,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets that delimit each text."""
-        special = np.zeros(len(texts), bool)
+        special = np.full(len(texts), not self.by_words)
         for content in self.specials:
             special |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
         if not special.any():

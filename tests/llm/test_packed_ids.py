@@ -1,11 +1,13 @@
+import json
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from gamelake.llm.packed_ids import BLOCK, PackedFile, pack, read_packed_ids, unpack, write_packed_ids
-from gamelake.llm.tokens import tokenizer_path
+from gamelake.llm.tokens import WordEncoder, tokenizer_path
 
 # Made-up texts with odd white space, special-token strings and odd letters.
 TEXTS = [None, "", "  ", "Plain words, plain words.", "It's 3.14, isn't it?..", "A\tB　C\r\nD ́x",
@@ -36,6 +38,18 @@ def test_files_hold_the_tokenizers_ids(spark, tmp_path):
         start += len(ids)
 
 
+@pytest.mark.parametrize("part, value", [
+    ("normalizer", None), ("normalizer", {"type": "Lowercase"}), ("pre_tokenizer", {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True, "use_regex": True})])
+def test_other_tokenizers_encode_whole_texts(tmp_path, part, value):
+    """The same vocabulary with other folding or splitting."""
+    path = tmp_path / "other.json"
+    path.write_text(json.dumps(json.loads(open(tokenizer_path(), encoding="utf-8").read()) | {part: value}), encoding="utf-8")
+    texts = [t or "" for t in TEXTS if len(t or "") < 100]
+    ids, ends = WordEncoder(str(path)).encode(pa.array(texts))
+    plain = Tokenizer.from_file(str(path))
+    assert [p.tolist() for p in np.split(ids, ends[1:-1])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_random_access(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a b c d e " * 30_000)], "doc_id long, text string")
     path = str(tmp_path / "ids")
