@@ -88,7 +88,7 @@ class WordEncoder:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.spans = np.zeros((1 << 14, 2), np.int64)
-        self.used = 0
+        self.used = self.kept = 0  # ids in all, and those of remembered words
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -102,8 +102,9 @@ class WordEncoder:
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets that delimit each text."""
         special = np.full(len(texts), not self.by_words)
+        lowered = pc.ascii_lower(texts)  # words are looked up in lower case, where other spellings become special too
         for content in self.specials:
-            special |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
+            special |= pc.match_substring(lowered, pc.ascii_lower(pa.scalar(content)).as_py()).to_numpy(zero_copy_only=False)
         if not special.any():
             return self._by_words(texts)
         ids, counts = self._by_words(pc.if_else(pa.array(special), "", texts))
@@ -116,7 +117,7 @@ class WordEncoder:
         raw, offsets = text_bytes(texts)
         if not len(raw):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        raw = _FOLD[raw]
+        given, raw = raw, _FOLD[raw]
         blank = raw == 32
         last = np.ones(len(raw), bool)
         last[:-1] = blank[1:]
@@ -129,6 +130,12 @@ class WordEncoder:
         cut = blank | stop
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(cut)
+        # Some accents join small letters only (as in ǰ), so words with accents of their own keep their capitals.
+        accents = np.flatnonzero((given == 0xCC) | (given == 0xCD))
+        if len(accents):
+            accented = np.zeros(len(starts), bool)
+            accented[np.searchsorted(starts, accents, "right") - 1] = True
+            raw = np.where(np.repeat(accented, np.diff(starts, append=len(raw))) & ~blank, given, raw)
         words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(raw)).astype(np.int32)),
                                             pa.py_buffer(raw)).dictionary_encode()
         spans = self._lookup(words.dictionary.to_pylist())[words.indices.to_numpy()]
@@ -144,9 +151,7 @@ class WordEncoder:
         found = self.spans[at]
         if not len(new):
             return found
-        if len(self.known) <= CACHED_WORDS:
-            self.kept = self.used
-        else:
+        if len(self.known) > CACHED_WORDS:
             self.used = self.kept  # the last slice's words give way
         fresh = [words[i] for i in new]
         for first in range(0, len(fresh), 5000):
@@ -166,6 +171,7 @@ class WordEncoder:
                 self.spans = np.concatenate([self.spans, np.zeros_like(self.spans)])
             self.spans[base:base + len(new)] = found[new]
             self.known.update(zip(fresh, range(base, base + len(new))))
+            self.kept = self.used
         return found
 
 

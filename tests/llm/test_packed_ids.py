@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from gamelake.llm import tokens
 from gamelake.llm.packed_ids import BLOCK, PackedFile, pack, read_packed_ids, unpack, write_packed_ids
 from gamelake.llm.tokens import WordEncoder, tokenizer_path
 
@@ -50,6 +51,23 @@ def test_other_tokenizers_encode_whole_texts(tmp_path, part, value):
     assert [p.tolist() for p in np.split(ids, ends[1:-1])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_capitals_change_no_ids():
+    """Made-up texts whose small letters would join an accent or make a special token."""
+    texts = ["in <|ENDOFTEXT|> text", "<|StartOfText|>", "J\u030c H\u0331 T\u0308", "Y\u0353\u030aAB. J\u030c,\nW\u030a", "plain J. words"]
+    ids, ends = WordEncoder(tokenizer_path()).encode(pa.array(texts))
+    plain = Tokenizer.from_file(tokenizer_path())
+    assert [p.tolist() for p in np.split(ids, ends[1:-1])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_remembered_words_keep_their_ids(monkeypatch):
+    """More different words than are remembered, each of them twice."""
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 100)
+    encoder, plain = WordEncoder(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
+    for first in (0, 80, 160, 240) * 2:
+        text = " ".join(f"w{i:03}x{i * 7919 % 9973}" for i in range(first, first + 80))
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_random_access(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a b c d e " * 30_000)], "doc_id long, text string")
     path = str(tmp_path / "ids")
