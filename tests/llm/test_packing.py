@@ -68,5 +68,14 @@ def test_documents_are_whole_in_their_sequences(spark):
     assert len(places) <= -(-sum(r.length for r in rows) // 16) + 1
 
 
+def test_pieces_hold_the_tokenizers_ids_whatever_the_capitals(spark):
+    """Made-up texts whose small letters would join an accent or make a special token."""
+    texts = ["J\u030c H\u0331 " * 9, "<|EndOfText|>"]
+    rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer_path(), 1, 16, with_ids=True).collect()
+    for key, text in enumerate(texts):
+        ids = [i for r in sorted(rows, key=lambda r: r.piece) if r.doc_id == key for i in r.ids]
+        assert ids == Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer_path(), 1).count() == 0
