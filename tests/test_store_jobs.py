@@ -94,6 +94,8 @@ def test_recommendations(spark, folder):
     # A sword's owners dealt to many tasks give the same answer.
     split = recommend.sword_recommendations(request_views.actions(spark, folder), rows_per_part=3)
     assert {tuple(r) for r in split.collect()} == wanted
+    # No side of a join is gathered in the driver.
+    assert "BroadcastHashJoin" not in split._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
