@@ -10,19 +10,22 @@ part, and how many pairs must be compared for that.  The cheapest choice that
 finds ``RECALL`` of such pairs is taken.  So codes also tell apart vectors that
 all point roughly the same way, and parts get wider as tables grow.
 
-Equal vectors are one node.  Buckets are cut into blocks of bounded size, and
-a task compares two blocks at a time.  It returns a row per vector, with the
-number of links and one edge towards its group, never the pairs themselves.
+Equal vectors are one node.  Large buckets are cut into blocks of bounded size,
+of which two are compared at a time.  A task gets its buckets sorted, many small
+ones in a batch.  It returns a row per vector, with the number of links and one
+edge towards its group, never the pairs themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,7 @@ WIDTHS = range(4, 29)  # bits of a part
 SAMPLE = 10_000   # vectors the codes are learned on, about
 CARRIED = 100     # comparisons that take as long as one more row in a table
 BLOCK = 1_000     # vectors of a bucket compared with as many others at once
+BUCKET = ["label", "size", "part", "value", "low", "high"]  # rows compared with each other are equal in these
 
 
 def units(vectors: np.ndarray) -> np.ndarray:
@@ -129,23 +133,63 @@ def _groups(link: np.ndarray) -> np.ndarray:
         label = near
 
 
-def _compare(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Links within a block, or between two blocks, of one bucket."""
-    vectors = units(np.stack(rows["embedding"]).astype(np.float64))
+def _links(vectors: np.ndarray, own: np.ndarray, across: bool, code: np.ndarray, similarity: float) -> np.ndarray:
+    """Which vectors of a bucket link within their block or, if ``across``, with those of the other block.
+
+    Pairs that agree in some part of ``code`` are left out: earlier tables have them.
+    """
+    vectors = units(vectors)
     link = vectors @ vectors.T >= similarity
     np.fill_diagonal(link, False)
-    if rows["low"].iat[0] != rows["high"].iat[0]:
-        link &= rows["own"].to_numpy()[:, None] != rows["own"].to_numpy()[None, :]
+    if across:
+        link &= own[:, None] != own[None, :]
     one, other = np.nonzero(link)
-    code = np.stack(rows["code"])
-    for table in range(int(rows["part"].iat[0])):  # an earlier table has these pairs
-        known = code[one, table] == code[other, table]
+    for part in code.T if len(one) else ():
+        known = part[one] == part[other]
         link[one[known], other[known]] = False
         one, other = one[~known], other[~known]
-    linked = link.any(1)
-    out = pd.DataFrame({"node": rows["node"], "links": link @ rows["copies"].to_numpy(),
-                        "towards": rows["node"].to_numpy()[_groups(link)]})
-    return out[linked]
+    return link
+
+
+def _compare(rows: pa.Table, starts: np.ndarray, similarity: float) -> pa.RecordBatch:
+    """Links of many buckets, each from one of ``starts`` to the next."""
+    column = {name: rows[name].to_numpy() for name in ("part", "own", "low", "high", "copies")}
+    vectors, codes = rows["embedding"].combine_chunks(), rows["code"].combine_chunks()
+    value, value_at = vectors.flatten().to_numpy(), np.append(0, np.cumsum(np.asarray(vectors.value_lengths())))
+    bits, bits_at = codes.flatten().to_numpy(), np.append(0, np.cumsum(np.asarray(codes.value_lengths())))
+    nodes, links, towards = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a, b in pairwise([*starts.tolist(), len(rows)]):
+        if b - a == 1:
+            continue
+        code = bits[bits_at[a]:bits_at[b]].reshape(b - a, -1)[:, :column["part"][a]]
+        link = _links(value[value_at[a]:value_at[b]].reshape(b - a, -1), column["own"][a:b],
+                      column["low"][a] != column["high"][a], code, similarity)
+        linked = np.flatnonzero(link.any(1))
+        if len(linked):
+            nodes.append(a + linked)
+            links.append(link[linked] @ column["copies"][a:b])
+            towards.append(a + _groups(link)[linked])
+    node = rows["node"].combine_chunks()
+    return pa.RecordBatch.from_pydict({"node": node.take(pa.array(np.concatenate(nodes))), "links": pa.array(np.concatenate(links)),
+                                       "towards": node.take(pa.array(np.concatenate(towards)))})
+
+
+def compare_buckets(batches: Iterator[pa.RecordBatch], similarity: float = SIMILARITY) -> Iterator[pa.RecordBatch]:
+    """Links of buckets whose rows follow each other; a bucket may go on in the next batch."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        new = np.arange(len(rows)) == 0
+        for name in BUCKET:
+            column = rows[name].combine_chunks()
+            new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(new)
+        if len(starts) > 1:
+            yield _compare(rows[:starts[-1]], starts[:-1], similarity)
+        held = rows[starts[-1]:] if len(starts) else None
+    if held is not None:
+        yield _compare(held, np.zeros(1, np.int64), similarity)
 
 
 def linked_embeddings(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -187,15 +231,15 @@ def linked_embeddings(rows: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
     coded = nodes.mapInArrow(encode, "node string, label string, embedding array<double>, copies long, code array<int>")
     tables = coded.select("*", F.size("embedding").alias("size"), F.posexplode("code").alias("part", "value"))
-    bucket = ["label", "size", "part", "value"]
     tables = staged(tables, "tables")
-    full = tables.groupBy(bucket).agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = (tables.join(full, bucket).withColumn("own", F.pmod(F.xxhash64("node"), blocks))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
-    found = staged(dealt.groupBy(*bucket, "low", "high").applyInPandas(
-        lambda rows: _compare(rows, similarity), "node string, links long, towards string"), "links")
+    keys = BUCKET[:4]
+    large = staged(tables.groupBy(keys).agg(F.count("*").alias("n")).where(F.col("n") > BLOCK), "buckets")
+    blocks = F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1))
+    dealt = (tables.join(large, keys, "left").withColumn("own", F.pmod(F.xxhash64("node"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("n", "other"))
+    found = staged(dealt.repartition(*BUCKET).sortWithinPartitions(*BUCKET).mapInArrow(
+        lambda batches: compare_buckets(batches, similarity), "node string, links long, towards string"), "links")
     classes = components(found.select(F.col("node").alias("a"), F.col("towards").alias("b"))).toDF("node", "component")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = (nodes.select("node", "copies").join(links, "node", "left").join(classes, "node", "left")

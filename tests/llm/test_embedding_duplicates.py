@@ -1,9 +1,12 @@
+import time
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 
 from gamelake.llm import embedding_duplicates
-from gamelake.llm.embedding_duplicates import learn_coder, learn_planes, linked_embeddings, units
+from gamelake.llm.embedding_duplicates import compare_buckets, learn_coder, learn_planes, linked_embeddings, units
 
 
 def brute(rows):
@@ -74,6 +77,23 @@ def test_vectors_all_near_each_other_share_parts():
     assert (code[:, None] == code[None]).any(2).mean() > 0.99
 
 
+def test_small_buckets_cost_little_and_may_cross_batches():
+    """20,000 made-up buckets of three vectors; in every other one the last two link."""
+    n = 20_000
+    vectors = np.tile([[1.0, 0, 0], [0, 1, 0], [0, 0, 1]], (n, 1))
+    vectors[2::6] = [0, 1, 0.01]
+    same = pa.array(np.zeros(3 * n, np.int64))
+    rows = pa.RecordBatch.from_pydict({
+        "label": pa.array(["a"] * 3 * n), "size": same, "part": same, "value": pa.array(np.arange(3 * n) // 3), "low": same, "high": same, "own": same,
+        "node": pa.array([str(i) for i in range(3 * n)]), "copies": pa.array(np.tile([1, 1, 2], n)),
+        "embedding": pa.array(vectors.tolist()), "code": pa.array([[i // 3] for i in range(3 * n)], pa.list_(pa.int32()))})
+    began = time.process_time()
+    found = pa.Table.from_batches(compare_buckets(rows.slice(i, 1000) for i in range(0, 3 * n, 1000))).to_pylist()
+    assert time.process_time() - began < 15  # a data frame for each takes half a minute
+    assert [(int(r["node"]), r["links"], int(r["towards"])) for r in found] == [
+        row for i in range(0, 3 * n, 6) for row in ((i + 1, 2, i + 1), (i + 2, 1, i + 1))]
+
+
 def test_recall_on_a_table(spark):
     table = spark.read.parquet(f"{data_dir('sf0.01')}/embeddings.parquet")
     want = brute([tuple(r) for r in table.select("vec_id", "embedding", "label").orderBy("vec_id").collect()])
